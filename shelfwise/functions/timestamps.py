@@ -85,7 +85,13 @@ def with_sale_time(df: DataFrame, text: Column, fail_on_bad: bool = True) -> Dat
                       F.raise_error(F.concat(F.lit("unparseable sale time: "), text))).otherwise(ok)
     else:
         keep = ok
-    kept = fields.withColumn(_KEEP, F.coalesce(keep, F.lit(False)))
+    # spark_partition_id() is always >= 0, but it is not deterministic, so
+    # Catalyst neither pushes later filters below this projection nor merges
+    # it into the next one. Without this fence a filter on a derived column
+    # (say, sale_date IS NOT NULL) is rewritten in terms of the raw text and
+    # repeats the whole parse many times over.
+    fence = F.spark_partition_id() >= 0
+    kept = fields.withColumn(_KEEP, F.coalesce(keep, F.lit(False)) & fence)
     valid = {c: F.when(F.col(_KEEP), F.col(c)) for c in _FIELDS}
     dated = kept.withColumns({
         "sale_year": valid["_st_year"],

@@ -12,9 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.operators import marts, reports, staging, star
-from shelfwise.sources.catalog import Warehouse
+from shelfwise.operators import approx, batches, marts, quality, reports, staging, star
+from shelfwise.plans import refresh
+from shelfwise.sources import files
+from shelfwise.sources.catalog import Warehouse, materialize
 from shelfwise.sources.files import spread_input
 
 UTC = dt.timezone.utc
@@ -150,3 +153,209 @@ def customer_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_copurchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = marts.basket_recommendations(build_fact(spark, data_dir), AS_OF)
     return marts.top_copurchased_products(recs)
+
+
+# -- reports ---------------------------------------------------------------
+
+def store_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_monthly_sales(build_fact(spark, data_dir))
+
+
+def state_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = star.fact_columns(_clean_keyed(spark, data_dir), AS_OF, extra=["store_location"])
+    return reports.state_monthly_sales(fact)
+
+
+def payment_method_monthly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.payment_method_monthly_mix(build_fact(spark, data_dir))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_rfm(build_fact(spark, data_dir), AS_OF.date())
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_active_customers(build_fact(spark, data_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.new_vs_returning_customers(build_fact(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(build_fact(spark, data_dir))
+
+
+def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_month_over_month(build_fact(spark, data_dir))
+
+
+def weekly_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_sales_kpis(build_fact(spark, data_dir))
+
+
+def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_sales_profile(build_fact(spark, data_dir))
+
+
+def product_id_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = star.fact_columns(_clean_keyed(spark, data_dir), AS_OF, extra=["product_id"])
+    return reports.product_id_price_variants(fact)
+
+
+def customer_segment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_sales(spark, data_dir)
+    fact = build_fact(spark, data_dir)
+    customers = star.dim_customers(clean, AS_OF)
+    top = marts.customer_top_category(marts.customer_category_share(fact))
+    segments = marts.customer_segments(fact, AS_OF)
+    return reports.customer_segment_assignment(customers, top, segments)
+
+
+# -- approximate analytics -------------------------------------------------
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(build_fact(spark, data_dir))
+
+
+def approx_store_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_store_distinct_customers(build_fact(spark, data_dir))
+
+
+def approx_sku_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_sku_quantiles(marts.product_sales(build_fact(spark, data_dir)))
+
+
+def approx_line_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_line_revenue_percentiles(build_fact(spark, data_dir))
+
+
+def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_frequent_pairs(build_fact(spark, data_dir))
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.frequent_product_sets(build_fact(spark, data_dir))
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.association_rules(build_fact(spark, data_dir))
+
+
+# -- raw data quality ------------------------------------------------------
+
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_quality_report(read_raw(spark, data_dir))
+
+
+def unrepairable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unrepairable_values(read_raw(spark, data_dir))
+
+
+def repeated_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_raw_lines(read_raw(spark, data_dir))
+
+
+def text_value_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.text_value_forms(read_raw(spark, data_dir))
+
+
+# -- loading and batches ---------------------------------------------------
+
+RAW_SCHEMA = "raw"
+RAW_TABLE = "transactions_raw"
+
+
+def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text export with normalised headers and NA tokens as NULL."""
+    text = spread_input(spark.read.parquet(f"{data_dir}/pos_export.parquet"))
+    return files.read_export_text(text.select(*[F.col(c).cast("string") for c in text.columns]))
+
+
+def _load_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
+    files.validate_identifier(RAW_SCHEMA, "schema")
+    files.validate_identifier(RAW_TABLE, "table")
+    bulk = files.normalize_headers(read_raw(spark, data_dir))
+    stored, _ = refresh.ingest_table(spark, bulk, RAW_SCHEMA, RAW_TABLE)
+    return stored
+
+
+def ingest_bulk_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load_bulk(spark, data_dir)
+
+
+def ingest_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    files.validate_identifier(RAW_SCHEMA, "schema")
+    files.validate_identifier(RAW_TABLE, "table")
+    typed = files.infer_text_types(read_export(spark, data_dir))
+    stored, _ = refresh.ingest_table(spark, typed, RAW_SCHEMA, RAW_TABLE)
+    return stored
+
+
+def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    bad = batches.quarantine_export_rows(read_export(spark, data_dir))
+    return Warehouse(spark, RAW_SCHEMA).save_table(bad, f"{RAW_TABLE}_quarantine")
+
+
+def _merged(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    _load_bulk(spark, data_dir)
+    raw_db = Warehouse(spark, RAW_SCHEMA)
+    export = read_export(spark, data_dir)
+    raw_db.save_table(batches.quarantine_export_rows(export), f"{RAW_TABLE}_quarantine")
+    inserted = refresh.merge_batch(raw_db, RAW_TABLE, export)
+    return raw_db, inserted
+
+
+def merge_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_db, _ = _merged(spark, data_dir)
+    return raw_db.table(RAW_TABLE)
+
+
+def export_affected_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = read_raw(spark, data_dir)
+    accepted = batches.accepted_export_rows(read_export(spark, data_dir))
+    return batches.export_affected_months(batches.new_rows(accepted, stored))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.refresh_warehouse(read_raw(spark, data_dir), _warehouse(spark), AS_OF)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    _load_bulk(spark, data_dir)
+    export = read_export(spark, data_dir)
+    return refresh.incremental_refresh(Warehouse(spark, RAW_SCHEMA), RAW_TABLE, export,
+                                       _warehouse(spark), AS_OF_AFTER_EXPORT)
+
+
+def upsert_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark)
+    wh.save_table(star.dim_customers(clean_sales(spark, data_dir), AS_OF), "dim_customers")
+    _, inserted = _merged(spark, data_dir)
+    batch_clean = staging.clean_sales(staging.stg_sales(inserted, AS_OF_AFTER_EXPORT))
+    updated = materialize(batches.upsert_customers(wh.table("dim_customers"), batch_clean,
+                                                   AS_OF_AFTER_EXPORT))
+    return wh.save_table(updated, "dim_customers")
+
+
+def upsert_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark)
+    grain = star.product_grain(clean_sales(spark, data_dir))
+    wh.save_table(grain, "dim_products_grain")
+    wh.save_table(star.products_from_grain(wh.table("dim_products_grain"), AS_OF), "dim_products")
+    _, inserted = _merged(spark, data_dir)
+    batch_clean = staging.clean_sales(staging.stg_sales(inserted, AS_OF_AFTER_EXPORT))
+    merged = materialize(batches.upsert_product_grain(wh.table("dim_products_grain"), batch_clean))
+    wh.save_table(merged, "dim_products_grain")
+    return wh.save_table(star.products_from_grain(merged, AS_OF_AFTER_EXPORT), "dim_products")
+
+
+def write_fact_partitioned(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the fact split into one folder per sale year and month (NULL
+    months in their own folder) and return the folder read back."""
+    fact = build_fact(spark, data_dir)
+    wh = _warehouse(spark)
+    path = target or wh.table_path("fact_sales_by_month")
+    fact.write.mode("overwrite").partitionBy("sale_year", "sale_month").parquet(path)
+    back = spark.read.parquet(path)
+    return back.select(*star.FACT_COLUMNS)
