@@ -88,25 +88,43 @@ def monthly_category_ranking(fact: DataFrame) -> DataFrame:
 
 
 def sales_kpis_from_base(base: DataFrame, as_of: dt.datetime) -> DataFrame:
-    months = base.groupBy("sale_year", "sale_month").agg(
-        F.count_distinct("sale_date").alias("active_days"),
-        F.sum("transactions").cast("long").alias("total_transactions"),
-        _sum_money("revenue").alias("total_revenue"),
-        _sum_money("discount_sum").alias("_discount"),
-        F.sum("units").cast("long").alias("total_units_sold"),
+    """Monthly KPIs from the daily per-category table in one pipeline.
+
+    Month totals and the category ranking both come from one window over the
+    month x category rows (one row per category of the month), so the daily
+    table is computed once. Active days are the distinct dates of the month,
+    carried up as per-category date sets of at most 31 entries.
+    """
+    month_cat = base.groupBy("sale_year", "sale_month", "category").agg(
+        _sum_money("revenue").alias("category_revenue"),
+        F.sum("transactions").alias("_tx"),
+        F.sum("discount_sum").alias("_disc"),
+        F.sum("units").alias("_units"),
+        F.collect_set("sale_date").alias("_dates"))
+    month = Window.partitionBy("sale_year", "sale_month")
+    ranked = month_cat.select(
+        "sale_year", "sale_month", "category", "category_revenue",
+        F.size(F.array_distinct(F.flatten(F.collect_list("_dates").over(month)))).cast("long")
+        .alias("active_days"),
+        F.sum("_tx").over(month).cast("long").alias("total_transactions"),
+        F.sum("category_revenue").over(month).cast(MONEY_TOTAL).alias("total_revenue"),
+        F.sum("_disc").over(month).cast(MONEY_TOTAL).alias("_discount"),
+        F.sum("_units").over(month).cast("long").alias("total_units_sold"),
+        F.rank().over(month.orderBy(F.desc_nulls_first("category_revenue"))).alias("_rank"),
+        F.row_number().over(month.orderBy(F.desc_nulls_first("category_revenue"),
+                                          F.asc_nulls_first("category"))).alias("_rn"),
     )
-    winners = (rank_categories(monthly_category_revenue(base))
-               .where(F.col("category_rank") == 1)
-               .select("sale_year", "sale_month",
-                       F.col("category").alias("top_category"),
-                       F.col("category_revenue").alias("top_category_revenue")))
-    # An equi-join: the NULL month never matches and keeps NULL winners.
-    joined = months.join(winners, on=["sale_year", "sale_month"], how="left")
-    return joined.select(
+    # Every tied top category of a month gets a row; the NULL month has no
+    # top category and exactly one row.
+    known = F.col("sale_year").isNotNull()
+    top = ranked.where(F.when(known, F.col("_rank") == 1).otherwise(F.col("_rn") == 1))
+    return top.select(
         "sale_year", "sale_month", "active_days", "total_transactions", "total_revenue",
         round_ratio(F.col("total_revenue"), F.col("total_transactions"), 2).alias("avg_order_value"),
         round_ratio(F.col("_discount"), F.col("total_transactions"), 2).alias("avg_discount_percent"),
-        "total_units_sold", "top_category", "top_category_revenue",
+        "total_units_sold",
+        F.when(known, F.col("category")).alias("top_category"),
+        F.when(known, F.col("category_revenue")).alias("top_category_revenue"),
         as_of_literal(as_of).alias("_mart_created_at"),
     )
 
