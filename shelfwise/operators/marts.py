@@ -362,17 +362,23 @@ def transaction_item_counts(fact: DataFrame) -> DataFrame:
         F.sum("_lines").cast("long").alias("lines"))
 
 
-def multi_item_from_counts(counts: DataFrame) -> DataFrame:
-    per = counts.groupBy("customer_sk").agg(
-        F.count(F.lit(1)).alias("total_txns"),
-        F.count_if(F.col("product_count") > 1).alias("multi_item_txns"))
-    return per.select(
+def multi_item_rates(per_customer: DataFrame) -> DataFrame:
+    """Fraction of multi-item transactions from per-customer counts
+    (total_txns, multi_item_txns), largest customers first."""
+    return per_customer.select(
         "customer_sk", "total_txns", "multi_item_txns",
         round_ratio(F.col("multi_item_txns"), F.col("total_txns"), 3,
                     result_type="decimal(4,3)").alias("pct_multi_item_txns"),
     ).orderBy(F.desc("total_txns"), F.asc_nulls_last("customer_sk"))
 
 
+def multi_item_from_counts(counts: DataFrame) -> DataFrame:
+    per = counts.groupBy("customer_sk").agg(
+        F.count(F.lit(1)).alias("total_txns"),
+        F.count_if(F.col("product_count") > 1).alias("multi_item_txns"))
+    return multi_item_rates(per)
+
+
 def multi_item_transactions(fact: DataFrame) -> DataFrame:
     """Per customer (NULL included): transactions, those with more than one
     distinct product and their fraction, largest customers first."""

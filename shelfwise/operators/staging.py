@@ -51,11 +51,13 @@ def _quantity(raw: DataFrame) -> F.Column:
     return col.cast("int")
 
 
-def stg_sales(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+def stg_sales(raw: DataFrame, as_of: dt.datetime, carry: list[str] | None = None) -> DataFrame:
     """Rename the ten raw columns, round quantity (ties to even) and repair
-    price, total and discount text into doubles. One row per raw row."""
+    price, total and discount text into doubles. One row per raw row.
+    Columns named in `carry` are passed through unchanged."""
     require_raw_columns(raw)
     return raw.select(
+        *(carry or []),
         F.col("customerid").alias("customer_id"),
         F.col("productid").alias("product_id"),
         _quantity(raw).alias("quantity"),
@@ -78,10 +80,13 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_sales_with_key_text(stg: DataFrame, fail_on_bad_time: bool = True) -> DataFrame:
-    """clean_sales plus the internal column ts_key_text used by sales keys."""
+def clean_sales_with_key_text(stg: DataFrame, fail_on_bad_time: bool = True,
+                              carry: list[str] | None = None) -> DataFrame:
+    """clean_sales plus the internal column ts_key_text used by sales keys.
+    Columns named in `carry` are passed through unchanged."""
     timed = with_sale_time(stg, F.col("transaction_timestamp"), fail_on_bad=fail_on_bad_time)
     return timed.select(
+        *(carry or []),
         "customer_id",
         "product_id",
         "quantity",

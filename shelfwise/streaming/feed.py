@@ -1 +1,297 @@
-"""Till-feed streaming jobs (placeholder)."""
+"""Till-feed streaming: land, de-duplicate, clean and key sale-line events
+as they arrive, and keep the marts that depend on them current.
+
+Every job is a Structured Streaming query over the feed files with a
+checkpoint, so a stop and restart resumes from the last committed
+micro-batch. Each micro-batch writes its results into folders named by the
+batch id with dynamic partition overwrite: when Spark re-runs a batch after
+a failure, the batch replaces its own earlier output instead of adding to
+it. Together with the checkpoint this makes every output exactly-once.
+
+Micro-batch steps:
+
+1. Keep each event's earliest record within the batch (redeliveries and
+   doubled records repeat the content; only received_at differs).
+2. Drop events already stored by an earlier batch. Redeliveries arrive
+   within minutes, so only stored events received within `horizon` before
+   the batch's first arrival are compared.
+3. Clean and key the new events exactly as the batch fact does.
+4. Refresh the outputs: monthly KPIs are recomputed only for the months the
+   batch touches; store-hour revenue only for the sale dates it touches;
+   customer activity and multi-item rates only for the customer buckets it
+   touches. Co-purchase support divides by the number of all baskets, which
+   every batch changes, so pair counts are recomputed over the stored fact.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import hashlib
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwise.operators import marts, staging, star
+from shelfwise.sources.catalog import Warehouse, checkpoint_dir
+
+UTC = dt.timezone.utc
+AS_OF_STREAM = dt.datetime(2025, 1, 1, tzinfo=UTC)
+FEED_COLUMNS = ["event_id", "till_id", "received_at"] + staging.RAW_COLUMNS
+# Stored events compared against a new batch: redeliveries come minutes
+# after the first arrival, so a day leaves a wide margin.
+REDELIVERY_HORIZON = dt.timedelta(days=1)
+# Hash buckets that customer-keyed outputs are stored and refreshed by.
+CUSTOMER_BUCKETS = 16
+# A store hour closes this long after it ends; later events are late.
+HOUR_GRACE = dt.timedelta(hours=2)
+
+_BATCH = "_batch_id"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace exactly the partitions present in df, keeping all others."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def earliest_arrivals(batch: DataFrame) -> DataFrame:
+    """One record per event id: the one received first."""
+    return (batch.groupBy("event_id")
+            .agg(F.min_by(F.struct(*FEED_COLUMNS), F.col("received_at")).alias("r"))
+            .select("r.*"))
+
+
+def stream_fact_rows(events: DataFrame, as_of: dt.datetime = AS_OF_STREAM) -> DataFrame:
+    """Clean and key feed events exactly as the batch fact does a raw row.
+    Keeps event_id, received_at and, for customer outputs, _customer_id."""
+    carry = ["event_id", "received_at"]
+    stg = staging.stg_sales(events, as_of, carry=carry)
+    keyed = staging.clean_sales_with_key_text(stg, carry=carry)
+    fact = star.fact_columns(keyed, as_of, extra=carry + ["customer_id"])
+    return fact.withColumnRenamed("customer_id", "_customer_id")
+
+
+STREAM_FACT_COLUMNS = ["event_id", "received_at"] + star.FACT_COLUMNS
+
+
+class FeedStore:
+    """Folders of one feed pipeline: de-duplicated events, fact rows and
+    derived outputs, plus the streaming checkpoint."""
+
+    def __init__(self, spark: SparkSession, source: str, name: str, base: str | None = None):
+        self.spark = spark
+        self.source = source
+        tag = hashlib.md5(source.encode()).hexdigest()[:12]
+        root = base or Warehouse(spark, "stream").location
+        self.root = f"{root}/{name}_{tag}"
+        self.checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/{name}_{tag}"
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def read(self, table: str) -> DataFrame | None:
+        return _read_or_none(self.spark, self.path(table))
+
+
+def _store_batch(store: FeedStore, table: str, df: DataFrame, batch_id: int) -> DataFrame:
+    """Write df as batch `batch_id` of table (replacing an earlier attempt
+    of the same batch) and return it read back from storage."""
+    _write_partitions(df.withColumn(_BATCH, F.lit(batch_id)), store.path(table), [_BATCH])
+    return store.spark.read.parquet(store.path(table)).where(F.col(_BATCH) == batch_id).drop(_BATCH)
+
+
+def new_events(store: FeedStore, batch: DataFrame, batch_id: int,
+               horizon: dt.timedelta = REDELIVERY_HORIZON) -> DataFrame:
+    """This batch's events that no earlier batch stored, each at its first
+    arrival, stored as batch `batch_id` of the events table."""
+    firsts = earliest_arrivals(batch)
+    stored = store.read("events")
+    if stored is not None:
+        first_arrival = batch.agg(F.min("received_at")).first()[0]
+        if first_arrival is not None:
+            earlier = stored.where((F.col(_BATCH) < batch_id)
+                                   & (F.col("received_at") >= F.lit(first_arrival - horizon)))
+            firsts = firsts.join(earlier.select("event_id"), on="event_id", how="left_anti")
+    return _store_batch(store, "events", firsts, batch_id)
+
+
+def _affected(df: DataFrame, keys: list[str], table: DataFrame) -> DataFrame:
+    """Rows of table whose keys (NULLs equal) occur in df."""
+    touched = df.select(*keys).distinct()
+    cond = [table[k].eqNullSafe(touched[k]) for k in keys]
+    return table.join(touched, on=cond, how="left_semi")
+
+
+def _customer_bucket(col: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(CUSTOMER_BUCKETS)).cast("int")
+
+
+class Outputs:
+    """Per-batch refreshers of the outputs derived from the stream fact."""
+
+    def __init__(self, store: FeedStore, as_of: dt.datetime = AS_OF_STREAM):
+        self.store = store
+        self.as_of = as_of
+
+    def fact(self) -> DataFrame:
+        return self.store.spark.read.parquet(self.store.path("fact")).drop(_BATCH)
+
+    def sales_kpis(self, new_fact: DataFrame) -> None:
+        months = ["sale_year", "sale_month"]
+        lines = _affected(new_fact, months, self.fact())
+        kpis = marts.sales_kpis(lines, self.as_of)
+        _write_partitions(kpis.withColumns({"_y": F.col("sale_year"), "_m": F.col("sale_month")}),
+                          self.store.path("sales_kpis"), ["_y", "_m"])
+
+    def store_hours(self, new_fact: DataFrame) -> None:
+        timed = new_fact.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull())
+        lines = _affected(timed, ["sale_date"], self.fact())
+        lines = lines.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull())
+        # UTC clock hours from epoch seconds, independent of the session zone.
+        hour_start = F.floor(F.unix_seconds(F.col("transaction_timestamp")) / 3600) * 3600
+        start = F.timestamp_seconds(hour_start)
+        end = F.timestamp_seconds(hour_start + 3600)
+        closes = F.timestamp_seconds(hour_start + 3600 + int(HOUR_GRACE.total_seconds()))
+        placed = lines.select("*", start.alias("window_start"), end.alias("window_end"),
+                              (F.col("received_at") > closes).alias("_late"))
+        hourly = (placed.where(~F.col("_late"))
+                  .groupBy("store_sk", "window_start", "window_end", "sale_date")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
+                       F.sum("total_amount").cast("decimal(28,2)").alias("revenue")))
+        _write_partitions(hourly, self.store.path("store_hourly_revenue"), ["sale_date"])
+        late = placed.where(F.col("_late")).select(
+            "event_id", "store_sk", "transaction_timestamp", "received_at",
+            ((F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("window_end")))
+             / F.lit(1e6)).cast("double").alias("lateness_seconds"), "sale_date")
+        _write_partitions(late, self.store.path("late_events"), ["sale_date"])
+
+    def customers(self, new_fact: DataFrame) -> None:
+        fact = self.fact().withColumn("_bucket", _customer_bucket("_customer_id"))
+        touched = new_fact.withColumn("_bucket", _customer_bucket("_customer_id"))
+        lines = _affected(touched, ["_bucket"], fact)
+        clean = lines.select(F.col("_customer_id").alias("customer_id"),
+                             F.col("transaction_timestamp").alias("parsed_ts"), "_bucket")
+        dim = star.dim_customers(clean, self.as_of).withColumn("_bucket", _customer_bucket("customer_id"))
+        _write_partitions(dim, self.store.path("customers"), ["_bucket"])
+
+    def multi_item(self, new_fact: DataFrame) -> None:
+        fact = self.fact().withColumn("_bucket", _customer_bucket("customer_sk"))
+        touched = new_fact.withColumn("_bucket", _customer_bucket("customer_sk"))
+        lines = _affected(touched, ["_bucket"], fact)
+        per = marts.transaction_item_counts(lines).groupBy("customer_sk").agg(
+            F.count(F.lit(1)).alias("total_txns"),
+            F.count_if(F.col("product_count") > 1).alias("multi_item_txns"))
+        out = per.withColumn("_bucket", _customer_bucket("customer_sk"))
+        _write_partitions(out, self.store.path("multi_item"), ["_bucket"])
+
+    def basket_pairs(self, new_fact: DataFrame) -> None:
+        recs = marts.basket_recommendations(self.fact(), self.as_of)
+        recs.write.mode("overwrite").parquet(self.store.path("basket_pairs"))
+
+
+def run_feed(spark: SparkSession, source: str, name: str, refreshers: list[str],
+             with_fact: bool = True, as_of: dt.datetime = AS_OF_STREAM,
+             max_files_per_trigger: int | None = None) -> FeedStore:
+    """Run the feed pipeline over every file now in `source` (a folder or
+    glob of Parquet feed files), resuming from its checkpoint, then stop.
+    With with_fact, new events are also cleaned and keyed into the stream
+    fact; `refreshers` names the Outputs methods run after each batch."""
+    store = FeedStore(spark, source, name)
+    outputs = Outputs(store, as_of)
+    schema = spark.read.parquet(source).schema
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        events = new_events(store, batch, batch_id)
+        if with_fact or refreshers:
+            new_fact = _store_batch(store, "fact", stream_fact_rows(events, as_of), batch_id)
+            for refresher in refreshers:
+                getattr(outputs, refresher)(new_fact)
+
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (reader.parquet(source).writeStream.foreachBatch(process)
+             .option("checkpointLocation", store.checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return store
+
+
+def land_feed(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+    """Append every received record to the landing folder exactly once
+    (file sink with its commit log), then return the landed records."""
+    schema = spark.read.parquet(source).schema
+    query = (spark.readStream.schema(schema).parquet(source).writeStream.format("parquet")
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(target))
+    query.awaitTermination()
+    return spark.read.parquet(target).select(*FEED_COLUMNS)
+
+
+# -- jobs over a data folder -------------------------------------------------
+
+def _feed_source(data_dir: str) -> str:
+    # A glob: a file-stream source reads folders or globs, not single files.
+    return f"{data_dir}/pos_feed.parq*"
+
+
+def stream_land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = FeedStore(spark, _feed_source(data_dir), "land")
+    return land_feed(spark, store.source, store.path("landed"), store.checkpoint)
+
+
+def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = run_feed(spark, _feed_source(data_dir), "dedupe", [], with_fact=False)
+    return spark.read.parquet(store.path("events")).select(*FEED_COLUMNS)
+
+
+def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = run_feed(spark, _feed_source(data_dir), "fact", [])
+    return spark.read.parquet(store.path("fact")).select(*STREAM_FACT_COLUMNS)
+
+
+def stream_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = run_feed(spark, _feed_source(data_dir), "kpis", ["sales_kpis"])
+    return spark.read.parquet(store.path("sales_kpis")).drop("_y", "_m")
+
+
+def stream_store_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = run_feed(spark, _feed_source(data_dir), "hours", ["store_hours"])
+    return spark.read.parquet(store.path("store_hourly_revenue")).select(
+        "store_sk", "window_start", "window_end", "lines", "units", "revenue")
+
+
+def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = run_feed(spark, _feed_source(data_dir), "hours", ["store_hours"])
+    late = store.read("late_events")
+    if late is None:
+        return spark.createDataFrame([], "event_id bigint, store_sk string, transaction_timestamp timestamp, "
+                                         "received_at timestamp, lateness_seconds double")
+    return late.select("event_id", "store_sk", "transaction_timestamp", "received_at", "lateness_seconds")
+
+
+def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = run_feed(spark, _feed_source(data_dir), "customers", ["customers"])
+    return spark.read.parquet(store.path("customers")).select(
+        "customer_id", "customer_sk", "first_seen_at", "last_seen_at", "ingested_at",
+        "customer_segment", "is_active", "record_created_at")
+
+
+def stream_basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = run_feed(spark, _feed_source(data_dir), "pairs", ["basket_pairs"])
+    return spark.read.parquet(store.path("basket_pairs"))
+
+
+def stream_multi_item_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = run_feed(spark, _feed_source(data_dir), "multi", ["multi_item"])
+    per = spark.read.parquet(store.path("multi_item")).drop("_bucket")
+    return marts.multi_item_rates(per)
