@@ -65,7 +65,7 @@ def daily_category_sales(fact: DataFrame, weight: str | None = None) -> DataFram
         _sum_money("_rev").alias("revenue"),
         _sum_money("_disc").alias("discount_sum"),
         F.sum("_units").cast("long").alias("units"),
-        (F.sum("_price_sum") / F.sum("_price_n")).cast("double").alias("avg_unit_price"),
+        (F.sum("_price_sum").cast("double") / F.sum("_price_n")).alias("avg_unit_price"),
     )
 
 
