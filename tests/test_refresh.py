@@ -21,7 +21,7 @@ def test_refresh_twice_gives_same_tables(spark, sf0001):
     kpis = wh.table("sales_kpis").collect()
     second = {r.dataset: (r.kind, r.row_count) for r in refresh.refresh_warehouse(raw, wh, AS_OF).collect()}
     assert first == second
-    assert sorted(wh.table("sales_kpis").collect()) == sorted(kpis)
+    assert sorted(wh.table("sales_kpis").collect(), key=repr) == sorted(kpis, key=repr)
     assert {k for k, (kind, _) in first.items() if kind == "view"} == set(refresh.VIEWS)
     assert {k for k, (kind, _) in first.items() if kind == "table"} == set(refresh.TABLES)
     n = raw.count()
