@@ -359,3 +359,7 @@ def write_fact_partitioned(spark: SparkSession, data_dir: str, target: str | Non
     fact.write.mode("overwrite").partitionBy("sale_year", "sale_month").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*star.FACT_COLUMNS)
+
+
+def store_location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.store_location_variants(staging.store_locations(read_raw(spark, data_dir)))

@@ -4,7 +4,7 @@ payment-method and category spellings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,3 +95,14 @@ def text_value_forms(raw: DataFrame) -> DataFrame:
     titled = counted.withColumn("title_value", title_case(F.col("raw_value")))
     return titled.select("field", "raw_value", "title_value",
                          F.upper("title_value").alias("upper_value"), "lines")
+
+
+def store_location_variants(locations: DataFrame) -> DataFrame:
+    """Store keys with more than one raw spelling (a trailing space or
+    newline, a ZIP+4, a lower-case state): one row per spelling with its
+    parsed parts and line count, and the number of spellings of its key.
+    Takes store_locations' rows; the window sees one row per spelling."""
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("store_id"))
+    counted = locations.withColumn("spellings", spellings)
+    return counted.where(F.col("spellings") > 1).select(
+        "store_id", "raw_store_location", "address", "state_code", "zipcode", "lines", "spellings")

@@ -13,8 +13,9 @@ stop part-way, leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import batches, marts, staging, star
@@ -35,30 +36,41 @@ def refresh_warehouse(raw: DataFrame, warehouse: Warehouse, as_of: dt.datetime)
     count. Fails on an unparseable sale time (while building the fact)."""
     spark = raw.sparkSession
     stg = staging.stg_sales(raw, as_of)
-    keyed = staging.clean_sales_with_key_text(stg).cache()
+    keyed = staging.clean_sales_with_key_text(stg)
+    # Line counts of the staging and store views, observed while the fact
+    # is written rather than counted by separate passes.
+    lines = Observation(f"refresh_lines_{uuid.uuid4().hex[:8]}")
+    keyed = keyed.observe(lines, F.count(F.lit(1)).alias("lines"),
+                          F.count("store_location").alias("located")).cache()
+    counts: dict[str, int] = {}
     try:
         clean = keyed.select(*staging.CLEAN_COLUMNS)
         warehouse.publish_view(stg, "stg_sales")
         warehouse.publish_view(clean, "clean_sales")
         warehouse.publish_view(staging.clean_stores(clean, as_of), "clean_stores")
 
-        counts: dict[str, int] = {}
-        fact = warehouse.save_table(star.fact_sales(keyed, as_of), "fact_sales")
-        warehouse.save_table(star.dim_customers(clean, as_of), "dim_customers")
-        warehouse.save_table(star.dim_products(clean, as_of), "dim_products")
-        counts["stg_sales"] = counts["clean_sales"] = keyed.count()
-        counts["clean_stores"] = keyed.where(F.col("store_location").isNotNull()).count()
+        fact, counts["fact_sales"] = warehouse.save_table_counted(
+            star.fact_sales(keyed, as_of), "fact_sales")
+        _, counts["dim_customers"] = warehouse.save_table_counted(
+            star.dim_customers(clean, as_of), "dim_customers")
+        _, counts["dim_products"] = warehouse.save_table_counted(
+            star.dim_products(clean, as_of), "dim_products")
+        observed = lines.get
+        counts["stg_sales"] = counts["clean_sales"] = int(observed["lines"])
+        counts["clean_stores"] = int(observed["located"])
     finally:
         keyed.unpersist()
 
-    warehouse.save_table(marts.sales_kpis(fact, as_of), "sales_kpis")
-    warehouse.save_table(marts.customer_segments(fact, as_of), "customer_segments")
-    warehouse.save_table(marts.slow_skus(fact, as_of), "slow_skus")
-    warehouse.save_table(marts.basket_recommendations(fact, as_of), "basket_recommendations")
+    marts_to_store = {
+        "sales_kpis": marts.sales_kpis(fact, as_of),
+        "customer_segments": marts.customer_segments(fact, as_of),
+        "slow_skus": marts.slow_skus(fact, as_of),
+        "basket_recommendations": marts.basket_recommendations(fact, as_of),
+    }
+    for name, df in marts_to_store.items():
+        _, counts[name] = warehouse.save_table_counted(df, name)
     multi = warehouse.publish_view(marts.multi_item_transactions(fact), "multi_item_transactions")
     counts["multi_item_transactions"] = multi.count()
-    for name in TABLES:
-        counts[name] = warehouse.table(name).count()
 
     rows = [(name, "view" if name in VIEWS else "table", int(counts[name])) for name in DATASETS]
     return spark.createDataFrame(rows, "dataset string, kind string, row_count bigint")

@@ -10,7 +10,10 @@ the same contents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.sources.files import validate_identifier
 
@@ -73,6 +76,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def save_table_counted(self, df: DataFrame, name: str,
+                           partition_by: list[str] | None = None) -> tuple[DataFrame, int]:
+        """save_table that also reports the rows written, counted while
+        writing (an observed metric) instead of by a second pass."""
+        observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        stored = self.save_table(observed, name, partition_by)
+        return stored, int(observation.get["rows"])
+
     def append_table(self, df: DataFrame, name: str) -> None:
         """Append df's rows to an existing table."""
         df.write.mode("append").format("parquet").option("path", self.table_path(name)) \

@@ -17,7 +17,8 @@ Micro-batch steps:
    the batch's first arrival are compared.
 3. Clean and key the new events exactly as the batch fact does.
 4. Refresh the outputs: monthly KPIs are recomputed only for the months the
-   batch touches; store-hour revenue only for the sale dates it touches;
+   batch touches (the stream fact is stored by month, so only those folders
+   are read); store-hour revenue only for the sale dates it touches;
    customer activity and multi-item rates only for the customer buckets it
    touches. Co-purchase support divides by the number of all baskets, which
    every batch changes, so pair counts are recomputed over the stored fact.
@@ -103,11 +104,16 @@ class FeedStore:
         return _read_or_none(self.spark, self.path(table))
 
 
-def _store_batch(store: FeedStore, table: str, df: DataFrame, batch_id: int) -> DataFrame:
+def _store_batch(store: FeedStore, table: str, df: DataFrame, batch_id: int,
+                 partition_by: list[str] | None = None) -> DataFrame:
     """Write df as batch `batch_id` of table (replacing an earlier attempt
-    of the same batch) and return it read back from storage."""
-    _write_partitions(df.withColumn(_BATCH, F.lit(batch_id)), store.path(table), [_BATCH])
-    return store.spark.read.parquet(store.path(table)).where(F.col(_BATCH) == batch_id).drop(_BATCH)
+    of the same batch) and return it read back from storage. Extra
+    partition columns come before the batch id, so readers can prune by
+    them."""
+    parts = (partition_by or []) + [_BATCH]
+    _write_partitions(df.withColumn(_BATCH, F.lit(batch_id)), store.path(table), parts)
+    back = store.spark.read.parquet(store.path(table)).where(F.col(_BATCH) == batch_id).drop(_BATCH)
+    return back.select(*df.columns)
 
 
 def new_events(store: FeedStore, batch: DataFrame, batch_id: int,
@@ -147,8 +153,17 @@ class Outputs:
         return self.store.spark.read.parquet(self.store.path("fact")).drop(_BATCH)
 
     def sales_kpis(self, new_fact: DataFrame) -> None:
-        months = ["sale_year", "sale_month"]
-        lines = _affected(new_fact, months, self.fact())
+        # A micro-batch spans a few calendar months, so the touched months
+        # are a short list; filtering the month-partitioned fact by it reads
+        # only those months' folders.
+        months = new_fact.select("sale_year", "sale_month").distinct().collect()
+        touched = F.lit(False)
+        for year, month in months:
+            if year is None:
+                touched = touched | F.col("sale_year").isNull()
+            else:
+                touched = touched | ((F.col("sale_year") == year) & (F.col("sale_month") == month))
+        lines = self.fact().where(touched)
         kpis = marts.sales_kpis(lines, self.as_of)
         _write_partitions(kpis.withColumns({"_y": F.col("sale_year"), "_m": F.col("sale_month")}),
                           self.store.path("sales_kpis"), ["_y", "_m"])
@@ -213,7 +228,8 @@ def run_feed(spark: SparkSession, source: str, name: str, refreshers: list[str],
     def process(batch: DataFrame, batch_id: int) -> None:
         events = new_events(store, batch, batch_id)
         if with_fact or refreshers:
-            new_fact = _store_batch(store, "fact", stream_fact_rows(events, as_of), batch_id)
+            new_fact = _store_batch(store, "fact", stream_fact_rows(events, as_of), batch_id,
+                                    partition_by=["sale_year", "sale_month"])
             for refresher in refreshers:
                 getattr(outputs, refresher)(new_fact)
 
