@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numbers import MONEY_TOTAL, round_mean, round_ratio
 from shelfwise.operators.staging import as_of_literal
 from shelfwise.operators.tiles import global_ntile
+from shelfwise.sources.catalog import materialize
 
 HIGH_VALUE = " High-Value Category"
 REGULAR = " Regular Category"
@@ -242,7 +243,12 @@ def product_sales(fact: DataFrame) -> DataFrame:
 def with_quartiles(products: DataFrame, tiles: int = 4) -> DataFrame:
     """Add quantity_quartile and revenue_quartile: equal-count tiles by units
     and by revenue, ascending with NULL last, ties by product key (NULL
-    last)."""
+    last).
+
+    Each tile pass reads its input twice (row numbers and partition sizes),
+    so the per-product table, one row per product, is first computed once
+    into the checkpoint folder."""
+    products = materialize(products)
     by_units = global_ntile(
         products, [F.asc_nulls_last("total_quantity_sold"), F.asc_nulls_last("product_sk")],
         tiles, "quantity_quartile")

@@ -37,10 +37,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute df once into the checkpoint folder and cut its lineage, so it
-    can replace a table it was read from and survives lost executors."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute df once, store it as Parquet in a new folder under the shared
+    checkpoint folder and return it read back. This cuts the lineage (it can
+    then replace a table it was read from, and a lost executor re-reads
+    files instead of recomputing), and readers get column pruning. An RDD
+    checkpoint would compute df twice unless it were also cached."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 class Warehouse:
