@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ def refresh_warehouse(raw: DataFrame, warehouse: Warehouse, as_of: dt.datetime)
     fact and mart tables. Returns one row per dataset with its kind and row
     count. Fails on an unparseable sale time (while building the fact)."""
     spark = raw.sparkSession
+    warehouse.ensure_namespace()
     stg = staging.stg_sales(raw, as_of)
     keyed = staging.clean_sales_with_key_text(stg)
     # Line counts of the staging and store views, observed while the fact
@@ -48,34 +51,47 @@ def refresh_warehouse(raw: DataFrame, warehouse: Warehouse, as_of: dt.datetime)
         warehouse.publish_view(stg, "stg_sales")
         warehouse.publish_view(clean, "clean_sales")
         warehouse.publish_view(staging.clean_stores(clean, as_of), "clean_stores")
-
-        fact, counts["fact_sales"] = warehouse.save_table_counted(
-            star.fact_sales(keyed, as_of), "fact_sales")
-        _, counts["dim_customers"] = warehouse.save_table_counted(
-            star.dim_customers(clean, as_of), "dim_customers")
-        _, counts["dim_products"] = warehouse.save_table_counted(
-            star.dim_products(clean, as_of), "dim_products")
+        # The fact and both dimensions read the cached lines independently.
+        counts.update(_run_concurrently({
+            "fact_sales": lambda: warehouse.save_table_counted(star.fact_sales(keyed, as_of), "fact_sales")[1],
+            "dim_customers": lambda: warehouse.save_table_counted(
+                star.dim_customers(clean, as_of), "dim_customers")[1],
+            "dim_products": lambda: warehouse.save_table_counted(
+                star.dim_products(clean, as_of), "dim_products")[1],
+        }))
         observed = lines.get
         counts["stg_sales"] = counts["clean_sales"] = int(observed["lines"])
         counts["clean_stores"] = int(observed["located"])
     finally:
         keyed.unpersist()
 
-    marts_to_store = {
-        "sales_kpis": marts.sales_kpis(fact, as_of),
-        "customer_segments": marts.customer_segments(fact, as_of),
-        "slow_skus": marts.slow_skus(fact, as_of),
-        "basket_recommendations": marts.basket_recommendations(fact, as_of),
-    }
-    for name, df in marts_to_store.items():
-        _, counts[name] = warehouse.save_table_counted(df, name)
+    # Every mart reads the stored fact; they do not depend on each other.
+    fact = warehouse.table("fact_sales")
     multi = warehouse.publish_view(marts.multi_item_transactions(fact), "multi_item_transactions")
-    counts["multi_item_transactions"] = multi.count()
+    builders = {
+        "sales_kpis": lambda: marts.sales_kpis(fact, as_of),
+        "customer_segments": lambda: marts.customer_segments(fact, as_of),
+        "slow_skus": lambda: marts.slow_skus(fact, as_of),
+        "basket_recommendations": lambda: marts.basket_recommendations(fact, as_of),
+    }
+    tasks = {name: (lambda name=name, build=build: warehouse.save_table_counted(build(), name)[1])
+             for name, build in builders.items()}
+    tasks["multi_item_transactions"] = multi.count
+    counts.update(_run_concurrently(tasks))
 
     rows = [(name, "view" if name in VIEWS else "table", int(counts[name])) for name in DATASETS]
     return spark.createDataFrame(rows, "dataset string, kind string, row_count bigint")
 
 
+def _run_concurrently(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
+    """Run independent Spark actions from driver threads so their jobs
+    share the cluster's task slots instead of queueing one after another.
+    The first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def merge_batch(raw_table: Warehouse, table: str, export: DataFrame) -> DataFrame:
     """Append the export's accepted rows that the stored raw table lacks and
     return the inserted rows. Running it again with the same export inserts
