@@ -25,8 +25,6 @@ UTC = dt.timezone.utc
 AS_OF = dt.datetime(2024, 12, 1, tzinfo=UTC)
 # The run time of the refresh after the January 2025 export is merged.
 AS_OF_AFTER_EXPORT = dt.datetime(2025, 2, 1, tzinfo=UTC)
-# The run time of the till-stream jobs.
-AS_OF_STREAM = dt.datetime(2025, 1, 1, tzinfo=UTC)
 
 WAREHOUSE_DB = "warehouse"
 

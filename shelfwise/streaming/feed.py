@@ -152,10 +152,11 @@ class Outputs:
     def fact(self) -> DataFrame:
         return self.store.spark.read.parquet(self.store.path("fact")).drop(_BATCH)
 
-    def sales_kpis(self, new_fact: DataFrame) -> None:
-        # A micro-batch spans a few calendar months, so the touched months
-        # are a short list; filtering the month-partitioned fact by it reads
-        # only those months' folders.
+    def fact_in_months(self, new_fact: DataFrame) -> DataFrame:
+        """Stored stream-fact lines of the calendar months the new lines
+        fall in. A micro-batch spans a few months, so the touched months are
+        a short list, and filtering the month-partitioned fact by it reads
+        only those months' folders."""
         months = new_fact.select("sale_year", "sale_month").distinct().collect()
         touched = F.lit(False)
         for year, month in months:
@@ -163,14 +164,17 @@ class Outputs:
                 touched = touched | F.col("sale_year").isNull()
             else:
                 touched = touched | ((F.col("sale_year") == year) & (F.col("sale_month") == month))
-        lines = self.fact().where(touched)
+        return self.fact().where(touched)
+
+    def sales_kpis(self, new_fact: DataFrame) -> None:
+        lines = self.fact_in_months(new_fact)
         kpis = marts.sales_kpis(lines, self.as_of)
         _write_partitions(kpis.withColumns({"_y": F.col("sale_year"), "_m": F.col("sale_month")}),
                           self.store.path("sales_kpis"), ["_y", "_m"])
 
     def store_hours(self, new_fact: DataFrame) -> None:
         timed = new_fact.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull())
-        lines = _affected(timed, ["sale_date"], self.fact())
+        lines = _affected(timed, ["sale_date"], self.fact_in_months(timed))
         lines = lines.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull())
         # UTC clock hours from epoch seconds, independent of the session zone.
         hour_start = F.floor(F.unix_seconds(F.col("transaction_timestamp")) / 3600) * 3600
