@@ -19,8 +19,9 @@ Micro-batch steps:
 4. Refresh the outputs: monthly KPIs are recomputed only for the months the
    batch touches (the stream fact is stored by month, so only those folders
    are read); store-hour revenue only for the sale dates it touches;
-   customer activity and multi-item rates only for the customer buckets it
-   touches. Co-purchase support divides by the number of all baskets, which
+   customer activity by merging the batch's first and last sale times into
+   the stored customers of the hash buckets it touches; multi-item rates by
+   recounting the customer buckets it touches. Co-purchase support divides by the number of all baskets, which
    every batch changes, so pair counts are recomputed over the stored fact.
 """
 
@@ -33,8 +34,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import marts, staging, star
-from shelfwise.sources.catalog import Warehouse, checkpoint_dir
+from shelfwise.operators import batches, marts, staging, star
+from shelfwise.sources.catalog import Warehouse, checkpoint_dir, materialize
 
 UTC = dt.timezone.utc
 AS_OF_STREAM = dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -195,13 +196,23 @@ class Outputs:
         _write_partitions(late, self.store.path("late_events"), ["sale_date"])
 
     def customers(self, new_fact: DataFrame) -> None:
-        fact = self.fact().withColumn("_bucket", _customer_bucket("_customer_id"))
-        touched = new_fact.withColumn("_bucket", _customer_bucket("_customer_id"))
-        lines = _affected(touched, ["_bucket"], fact)
-        clean = lines.select(F.col("_customer_id").alias("customer_id"),
-                             F.col("transaction_timestamp").alias("parsed_ts"), "_bucket")
-        dim = star.dim_customers(clean, self.as_of).withColumn("_bucket", _customer_bucket("customer_id"))
-        _write_partitions(dim, self.store.path("customers"), ["_bucket"])
+        """Merge the batch's first and last sale times into the stored
+        customer rows of the buckets it touches (earlier and later win), so
+        only the customer table is read, never the fact. Re-applying a batch
+        changes nothing, because min and max are idempotent."""
+        lines = new_fact.select(F.col("_customer_id").alias("customer_id"),
+                                F.col("transaction_timestamp").alias("parsed_ts"))
+        buckets = [r[0] for r in lines.select(_customer_bucket("customer_id")).distinct().collect()]
+        stored = self.store.read("customers")
+        if stored is None:
+            merged = star.dim_customers(lines, self.as_of)
+        else:
+            touched = stored.where(F.col("_bucket").isin(buckets)).drop("_bucket")
+            # The merged rows replace the folders they were read from, so
+            # they are stored once before the overwrite.
+            merged = materialize(batches.upsert_customers(touched, lines, self.as_of))
+        _write_partitions(merged.withColumn("_bucket", _customer_bucket("customer_id")),
+                          self.store.path("customers"), ["_bucket"])
 
     def multi_item(self, new_fact: DataFrame) -> None:
         fact = self.fact().withColumn("_bucket", _customer_bucket("customer_sk"))
