@@ -85,15 +85,15 @@ def infer_text_types(df: DataFrame) -> DataFrame:
             F.count_if(present & v.try_cast("double").isNull()).alias(f"dbl_{i}"),
             F.count_if(present & ~v.rlike(_BOOLEAN_TEXT)).alias(f"bool_{i}"),
         ]
-    verdict = df.agg(*checks).first().asDict()
+    failures = df.agg(*checks).first().asDict()
     out = []
     for i, c in enumerate(df.columns):
         v = F.col(c)
-        if verdict[f"int_{i}"] == 0:
+        if failures[f"int_{i}"] == 0:
             out.append(v.try_cast("bigint").alias(c))
-        elif verdict[f"dbl_{i}"] == 0:
+        elif failures[f"dbl_{i}"] == 0:
             out.append(v.try_cast("double").alias(c))
-        elif verdict[f"bool_{i}"] == 0:
+        elif failures[f"bool_{i}"] == 0:
             out.append((v == F.lit("True")).alias(c))
         else:
             out.append(v.alias(c))
