@@ -1,15 +1,16 @@
 """Catalog sinks and sources: namespaces, stored tables, published views and
 relational databases over JDBC.
 
-Tables are stored as Parquet at a path under the session's warehouse
-directory (or a location given by the caller) and registered in the catalog,
-so a full refresh overwrites them in place and a new session can re-register
-them. Tables are replaced by overwrite, never appended to, so a rerun yields
-the same contents.
+Tables are stored as Parquet under the session's warehouse directory (or a
+location given by the caller) and registered in the catalog. A full refresh
+replaces a table by writing a new version folder and re-pointing the
+catalog, so a rerun yields the same contents and readers of the previous
+version are not disturbed.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,10 +72,16 @@ class Warehouse:
 
     def save_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace table `name` (data and schema) with df and return it read
-        back from storage. df must not read the table it replaces; use
-        materialize() first when it does."""
+        back from storage.
+
+        Each replacement writes a new version folder and then points the
+        catalog table at it, so a reader that already holds the previous
+        version keeps a consistent snapshot, and a failed write leaves the
+        previous version in place. Older version folders are left for a
+        retention job to remove."""
         self.ensure_namespace()
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.table_path(name))
+        version = f"{self.table_path(name)}/v={time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("overwrite").format("parquet").option("path", version)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name))
@@ -91,9 +98,9 @@ class Warehouse:
         return stored, int(observation.get["rows"])
 
     def append_table(self, df: DataFrame, name: str) -> None:
-        """Append df's rows to an existing table."""
-        df.write.mode("append").format("parquet").option("path", self.table_path(name)) \
-            .saveAsTable(self.qualified(name))
+        """Append df's rows to the current version of an existing table."""
+        columns = self.table(name).columns
+        df.select(*columns).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def has_table(self, name: str) -> bool:

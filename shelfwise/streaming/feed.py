@@ -96,7 +96,10 @@ class FeedStore:
         tag = hashlib.md5(source.encode()).hexdigest()[:12]
         root = base or Warehouse(spark, "stream").location
         self.root = f"{root}/{name}_{tag}"
-        self.checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/{name}_{tag}"
+        # The checkpoint records what was written to this root, so it is
+        # keyed by the root too: another warehouse location starts afresh.
+        run = hashlib.md5(f"{source}\n{self.root}".encode()).hexdigest()[:16]
+        self.checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/stream/{name}_{run}"
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
