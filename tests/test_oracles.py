@@ -12,6 +12,7 @@ import pytest
 
 from shelfwise import jobs
 from shelfwise.sql import oracle_statements
+from shelfwise.streaming import feed
 
 STATEMENTS = oracle_statements()
 TABLES = ["transactions_raw", "pos_export", "pos_feed"]
@@ -48,7 +49,8 @@ def test_job_matches_duckdb(spark, sf001, duck, name):
     expected = duck.execute(STATEMENTS[name])
     columns = [d[0] for d in expected.description]
     want = _rows(expected.fetchall())
-    got_df = getattr(jobs, name)(spark, sf001)
+    job = getattr(jobs, name, None) or getattr(feed, name)
+    got_df = job(spark, sf001)
     assert got_df.columns == columns
     got = _rows(tuple(r) for r in got_df.collect())
     assert len(got) == len(want)
