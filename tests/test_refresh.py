@@ -40,3 +40,25 @@ def test_refresh_fails_on_unreadable_time(spark, sf0001):
     with pytest.raises(Exception, match="unparseable sale time"):
         refresh.refresh_warehouse(raw.unionByName(bad), Warehouse(spark, "refresh_bad"), AS_OF)
     assert staging.RAW_COLUMNS == raw.columns
+
+
+def test_partitioned_fact_folders(spark, sf0001):
+    import glob
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from shelfwise import jobs
+
+    target = os.path.join(tempfile.mkdtemp(prefix="fact-by-month-", dir="/tmp"), "fact")
+    back = jobs.write_fact_partitioned(spark, sf0001, target)
+    fact = jobs.build_fact(spark, sf0001)
+    assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
+    month = spark.read.parquet(f"{target}/sale_year=2021/sale_month=1")
+    assert month.count() == fact.where((F.col("sale_year") == 2021) & (F.col("sale_month") == 1)).count()
+    null_folders = glob.glob(f"{target}/sale_year=__HIVE_DEFAULT_PARTITION__/*")
+    assert null_folders
+    assert spark.read.parquet(null_folders[0]).count() == fact.where(F.col("sale_year").isNull()).count()
+    again = jobs.write_fact_partitioned(spark, sf0001, target)
+    assert again.count() == fact.count()
