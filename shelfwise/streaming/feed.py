@@ -21,7 +21,8 @@ Micro-batch steps:
    are read); store-hour revenue only for the sale dates it touches;
    customer activity by merging the batch's first and last sale times into
    the stored customers of the hash buckets it touches; multi-item rates by
-   recounting the customer buckets it touches. Co-purchase support divides by the number of all baskets, which
+   recounting only the transactions the batch touches into a transaction
+   table stored by customer bucket. Co-purchase support divides by the number of all baskets, which
    every batch changes, so pair counts are recomputed over the stored fact.
 """
 
@@ -218,14 +219,35 @@ class Outputs:
                           self.store.path("customers"), ["_bucket"])
 
     def multi_item(self, new_fact: DataFrame) -> None:
-        fact = self.fact().withColumn("_bucket", _customer_bucket("customer_sk"))
-        touched = new_fact.withColumn("_bucket", _customer_bucket("customer_sk"))
-        lines = _affected(touched, ["_bucket"], fact)
-        per = marts.transaction_item_counts(lines).groupBy("customer_sk").agg(
+        """Keep a transaction table (customer, minute, distinct products)
+        stored by customer bucket. A batch recomputes only the transactions
+        it touches, from the month folders its lines fall in (a transaction's
+        lines share its minute, hence its month), merges them into the
+        touched buckets, and re-derives those buckets' customer rates."""
+        keys = ["customer_sk", "transaction_timestamp"]
+        touched_txns = new_fact.select(*keys).distinct()
+        cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
+        lines = (self.fact_in_months(new_fact).alias("f")
+                 .join(touched_txns.alias("t"), on=cond, how="left_semi"))
+        recounted = marts.transaction_item_counts(lines).withColumn(
+            "_bucket", _customer_bucket("customer_sk"))
+        buckets = [r[0] for r in recounted.select("_bucket").distinct().collect()]
+        stored = self.store.read("transactions")
+        if stored is None:
+            merged = recounted
+        else:
+            kept = stored.where(F.col("_bucket").isin(buckets)).alias("s").join(
+                touched_txns.alias("t"),
+                on=[F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys], how="left_anti")
+            # The merged rows replace the folders they were read from.
+            merged = materialize(kept.unionByName(recounted))
+        _write_partitions(merged, self.store.path("transactions"), ["_bucket"])
+        txns = self.store.spark.read.parquet(self.store.path("transactions")).where(
+            F.col("_bucket").isin(buckets))
+        per = txns.groupBy("_bucket", "customer_sk").agg(
             F.count(F.lit(1)).alias("total_txns"),
             F.count_if(F.col("product_count") > 1).alias("multi_item_txns"))
-        out = per.withColumn("_bucket", _customer_bucket("customer_sk"))
-        _write_partitions(out, self.store.path("multi_item"), ["_bucket"])
+        _write_partitions(per, self.store.path("multi_item"), ["_bucket"])
 
     def basket_pairs(self, new_fact: DataFrame) -> None:
         recs = marts.basket_recommendations(self.fact(), self.as_of)
