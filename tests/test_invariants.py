@@ -130,3 +130,17 @@ def test_quality_report_counts(raw):
     assert report["price"].unusable_rows == bad_prices
     repeated = quality.repeated_raw_lines(raw)
     assert repeated.agg(F.sum(F.col("copies") - 1)).first()[0] == raw.count() - raw.distinct().count()
+
+
+def test_association_rules_follow_from_sets(fact):
+    sets = {tuple(r["items"]): r.baskets for r in approx.frequent_product_sets(fact).collect()}
+    n = approx.basket_sets(fact).count()
+    rules = approx.association_rules(fact).collect()
+    assert rules
+    expected = sum(len(s) for s in sets if len(s) >= 2)
+    assert len(rules) == expected
+    for r in rules:
+        whole = tuple(sorted(list(r.antecedent) + [r.consequent]))
+        assert r.support == pytest.approx(sets[whole] / n)
+        assert r.confidence == pytest.approx(sets[whole] / sets[tuple(r.antecedent)])
+        assert r.lift == pytest.approx(r.confidence / (sets[(r.consequent,)] / n))
