@@ -2,15 +2,54 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.llm import similar_documents
+from shelfwise.llm import byte_pairs, language, packing, similar_documents, url_rules
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them.
+    held_out marks the rest, on which accuracy can be measured."""
+    docs = _documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language.fit(docs.filter(~held_out))
+    return (language.predict(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "evidence"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return similar_documents.similar_groups(_documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, tokenized and packed into sequences of 4096 tokens."""
+    pieces = packing.token_pieces(_documents(spark, data_dir), packing.default_tokenizer())
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of a small rule list on every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), rules)
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = (byte_pairs.encode_documents(_documents(spark, data_dir), ranks)
+               .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids"))
+    return (byte_pairs.decode_documents(encoded, ranks)
+            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256")))
