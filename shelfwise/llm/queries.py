@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, language, packing, similar_documents, url_rules
+from shelfwise.llm import byte_pairs, language, packing, repeats, similar_documents, url_rules
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +53,10 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids"))
     return (byte_pairs.decode_documents(encoded, ranks)
             .select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more
+    that occur elsewhere too."""
+    return (repeats.remove_repeats(_documents(spark, data_dir))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -43,6 +43,24 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers)
 
 
+class RollingHash:
+    """Hashes of any byte ranges of a buffer, from one pass over it."""
+
+    def __init__(self, data: np.ndarray):
+        values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+        self.inverse = _powers(_INVERSE, len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * _powers(_BASE, len(data) + 1)[:-1], out=self.sums[1:])
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+
+    def all(self, width: int) -> np.ndarray:
+        """The hash of every range of `width` bytes."""
+        n = len(self.sums) - width
+        return mix((self.sums[width:] - self.sums[:n]) * self.inverse[:n])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in the texts of a byte buffer, in order, and where
     each text's words start among them."""

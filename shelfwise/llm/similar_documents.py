@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.arrow_text import text_buffer, text_slices
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.prefilter import probably_in
 from shelfwise.llm.shingles import mix, shingle_hashes
 from shelfwise.sources.catalog import materialize
 
 ROWS, BANDS = 4, 48
 BLOCK = 500  # documents in a block; a tile holds two
-FILTER_BITS = 1 << 23
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -111,29 +111,16 @@ def _tile_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The sorted shingle hashes of the wanted documents. A bitmap of fixed
-    size, sent to all tasks, leaves out most others before the join."""
-    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
-    rows = (wanted.select(bit.alias("bit"))
-            .groupBy((F.col("bit") / 32).cast("int").alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")).collect())
-    bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
-    for word, bits in rows:
-        bitmap[word] = bits
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
-
+    """The sorted shingle hashes of the wanted documents."""
     def sort_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = batch["bit"].to_numpy(zero_copy_only=False)
-            likely = pa.array((shared.value[bits // 32] >> (bits % 32).astype(np.uint32)) & 1 == 1)
-            for part in text_slices([batch.filter(likely)], "text", 1 << 20):
-                hashes, first = shingle_hashes(*text_buffer(part["text"]), width)
-                sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([part["node"], pa.array(sets, pa.binary())], ["node", "hashes"])
-
-    sets = (texts.filter("doc is not null").select(F.col("doc").alias("node"), "text")
-            .withColumn("bit", bit).mapInArrow(sort_sets, "node long, hashes binary"))
-    return sets.join(wanted, "node", "left_semi")
+        for batch in text_slices(batches, "text", 1 << 20):
+            hashes, first = shingle_hashes(*text_buffer(batch["text"]), width)
+            sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], ["node", "hashes"])
+
+    named = texts.select(F.col("doc").alias("node"), "text")
+    likely = probably_in(named, wanted, "node").filter("likely").select("node", "text")
+    return likely.mapInArrow(sort_sets, "node long, hashes binary").join(wanted, "node", "left_semi")
 
 
 def _tile_joiner(percent: int):
