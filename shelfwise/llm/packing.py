@@ -96,6 +96,14 @@ def _chunk_encoder(tokenizer_json: str) -> Memo:
     return Memo(encode)
 
 
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) -> DataFrame:
+    """Where every document's tokens go: the pieces of token_pieces, with a
+    checksum in place of their ids, and their places from pack_pieces. Only
+    these small rows are moved; a writer of sequences makes the ids again."""
+    pieces = token_pieces(docs, tokenizer_file, capacity)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, fingerprints, language, neighbours, packing, repeats, similar_documents, url_rules
+from shelfwise.llm import byte_pairs, fingerprints, html_text, language, neighbours, packing, personal_data, repeats, similar_documents, url_rules
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of 4096 tokens."""
-    pieces = packing.token_pieces(_documents(spark, data_dir), packing.default_tokenizer())
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_documents(_documents(spark, data_dir), packing.default_tokenizer())
 
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -70,3 +69,22 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_texts(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and secrets in every document: counts of each exact
+    pattern, a digest of their places, and the places of all that was found."""
+    docs = _documents(spark, data_dir)
+    tagged = personal_data.tag_documents(docs, personal_data.train(docs))
+
+    def listed(spans: str):
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in personal_data.KINDS[:4]]
+    return tagged.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("found").alias("spans"))
