@@ -130,4 +130,4 @@ def _word_scorer(words: dict, grams: dict, languages: int) -> Memo:
             if known:
                 return *(sum(column) / len(known) for column in zip(*known)), float(n > 1)
         return (0.0,) * (languages + 1)
-    return Memo(score)
+    return Memo(score, 400_000)

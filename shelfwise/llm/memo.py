@@ -10,7 +10,7 @@ class Memo(dict):
     it starts afresh, so rare arguments cannot fill the worker's memory.
     Texts longer than 60 characters are computed each time."""
 
-    def __init__(self, function: Callable, limit: int = 300_000):
+    def __init__(self, function: Callable, limit: int = 700_000):
         super().__init__()
         self.function, self.limit = function, limit
 

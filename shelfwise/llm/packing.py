@@ -86,7 +86,7 @@ def _chunk_encoder(tokenizer_json: str) -> Memo:
         spelled = word.encode().decode("latin-1").translate(letters)
         return np.array([t.id for t in tokenizer.model.tokenize(spelled)], "<u4").tobytes()
 
-    by_word = Memo(encode_word)
+    by_word = Memo(encode_word, 400_000)
 
     def encode(run: str) -> bytes:
         if plain.fullmatch(run):
