@@ -245,9 +245,9 @@ def with_quartiles(products: DataFrame, tiles: int = 4) -> DataFrame:
     and by revenue, ascending with NULL last, ties by product key (NULL
     last).
 
-    Each tile pass reads its input twice (row numbers and partition sizes),
-    so the per-product table, one row per product, is first computed once
-    into the checkpoint folder."""
+    Range partitioning reads its input twice (a sample, then the rows), so
+    the per-product table, one row per product, is first computed once into
+    the checkpoint folder."""
     products = materialize(products)
     by_units = global_ntile(
         products, [F.asc_nulls_last("total_quantity_sold"), F.asc_nulls_last("product_sk")],

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import batches, marts, staging, star
+from shelfwise.sources.files import scan_file, validate_identifier
 from shelfwise.sources.catalog import Warehouse, materialize
 
 VIEWS = ["stg_sales", "clean_sales", "clean_stores", "multi_item_transactions"]
@@ -40,30 +41,21 @@ def refresh_warehouse(raw: DataFrame, warehouse: Warehouse, as_of: dt.datetime)
     warehouse.ensure_namespace()
     stg = staging.stg_sales(raw, as_of)
     keyed = staging.clean_sales_with_key_text(stg)
-    # Line counts of the staging and store views, observed while the fact
-    # is written rather than counted by separate passes.
+    clean = keyed.select(*staging.CLEAN_COLUMNS)
+    warehouse.publish_view(stg, "stg_sales")
+    warehouse.publish_view(clean, "clean_sales")
+    warehouse.publish_view(staging.clean_stores(clean, as_of), "clean_stores")
+    # The dimensions read only the raw columns they need. Line counts of the
+    # staging and store views are observed while the fact is written.
     lines = Observation(f"refresh_lines_{uuid.uuid4().hex[:8]}")
-    keyed = keyed.observe(lines, F.count(F.lit(1)).alias("lines"),
-                          F.count("store_location").alias("located")).cache()
-    counts: dict[str, int] = {}
-    try:
-        clean = keyed.select(*staging.CLEAN_COLUMNS)
-        warehouse.publish_view(stg, "stg_sales")
-        warehouse.publish_view(clean, "clean_sales")
-        warehouse.publish_view(staging.clean_stores(clean, as_of), "clean_stores")
-        # The fact and both dimensions read the cached lines independently.
-        counts.update(_run_concurrently({
-            "fact_sales": lambda: warehouse.save_table_counted(star.fact_sales(keyed, as_of), "fact_sales")[1],
-            "dim_customers": lambda: warehouse.save_table_counted(
-                star.dim_customers(clean, as_of), "dim_customers")[1],
-            "dim_products": lambda: warehouse.save_table_counted(
-                star.dim_products(clean, as_of), "dim_products")[1],
-        }))
-        observed = lines.get
-        counts["stg_sales"] = counts["clean_sales"] = int(observed["lines"])
-        counts["clean_stores"] = int(observed["located"])
-    finally:
-        keyed.unpersist()
+    observed = keyed.observe(lines, F.count(F.lit(1)).alias("lines"), F.count("store_location").alias("located"))
+    counts = _run_concurrently({
+        "fact_sales": lambda: warehouse.save_table_counted(star.fact_sales(observed, as_of), "fact_sales")[1],
+        "dim_customers": lambda: warehouse.save_table_counted(star.dim_customers(clean, as_of), "dim_customers")[1],
+        "dim_products": lambda: warehouse.save_table_counted(star.dim_products(clean, as_of), "dim_products")[1],
+    })
+    counts["stg_sales"] = counts["clean_sales"] = int(lines.get["lines"])
+    counts["clean_stores"] = int(lines.get["located"])
 
     # Every mart reads the stored fact; they do not depend on each other.
     fact = warehouse.table("fact_sales")
@@ -114,6 +106,15 @@ def incremental_refresh(raw_table: Warehouse, table: str, export: DataFrame,
     return warehouse.table("sales_kpis")
 
 
+def ingest(spark: SparkSession, path: str, schema: str, table: str) -> int:
+    """Load a .csv or .parquet file into schema.table, replacing its data and
+    columns, and return the stored row count. Fails on another suffix or a
+    missing file."""
+    validate_identifier(schema, "schema")
+    validate_identifier(table, "table")
+    return ingest_table(spark, scan_file(spark, path), schema, table)[1]
+
+
 def ingest_table(spark: SparkSession, df: DataFrame, schema: str, table: str) -> tuple[DataFrame, int]:
     """Replace table schema.table with df (creating the schema if absent) and
     report the stored row count."""

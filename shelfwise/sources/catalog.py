@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.sources.files import validate_identifier
 
@@ -81,10 +82,15 @@ class Warehouse:
         retention job to remove."""
         self.ensure_namespace()
         version = f"{self.table_path(name)}/v={time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("overwrite").format("parquet").option("path", version)
+        df.write.partitionBy(*partition_by or []).parquet(version)
+        # Only now is the catalog touched, and no more than its entry.
+        columns = StructType([f for f in df.schema if f.name not in (partition_by or [])]
+                             + [df.schema[c] for c in partition_by or []]).toDDL()
+        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) " if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {parts}LOCATION '{version}'")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 

@@ -23,6 +23,7 @@ NA_TOKENS = [
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _NON_ALNUM_RUN = re.compile(r"[^a-z0-9]+")
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+_NUMBER_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _BOOLEAN_TEXT = r"\A(True|False)\z"
 _FORMATS = {".csv": "csv", ".parquet": "parquet"}
 
@@ -74,15 +75,18 @@ def null_na_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 def infer_text_types(df: DataFrame) -> DataFrame:
     """Give each all-text column the first type that holds every non-NULL
-    value: bigint (optionally signed digits), double, boolean (True/False),
-    else string. One aggregate job decides all columns at once."""
+    value: bigint (optionally signed digits within its range), double (plain
+    or exponent notation), boolean (True/False), else string. Whole numbers
+    beyond bigint, such as long ids, would lose digits as doubles and keep a
+    column text. One aggregate job decides all columns at once."""
     checks = []
     for i, c in enumerate(df.columns):
         v = F.col(c)
-        present = v.isNotNull()
+        present, whole = v.isNotNull(), v.rlike(_INTEGER_TEXT)
         checks += [
-            F.count_if(present & ~v.rlike(_INTEGER_TEXT)).alias(f"int_{i}"),
-            F.count_if(present & v.try_cast("double").isNull()).alias(f"dbl_{i}"),
+            F.count_if(present & (~whole | v.try_cast("bigint").isNull())).alias(f"int_{i}"),
+            F.count_if(present & (~v.rlike(_NUMBER_TEXT) | v.try_cast("double").isNull()
+                                  | (whole & v.try_cast("bigint").isNull()))).alias(f"dbl_{i}"),
             F.count_if(present & ~v.rlike(_BOOLEAN_TEXT)).alias(f"bool_{i}"),
         ]
     failures = df.agg(*checks).first().asDict()

@@ -12,9 +12,8 @@ Micro-batch steps:
 
 1. Keep each event's earliest record within the batch (redeliveries and
    doubled records repeat the content; only received_at differs).
-2. Drop events already stored by an earlier batch. Redeliveries arrive
-   within minutes, so only stored events received within `horizon` before
-   the batch's first arrival are compared.
+2. Drop events already stored by an earlier batch, however long ago. Only
+   the ids of the stored events are read for that.
 3. Clean and key the new events exactly as the batch fact does.
 4. Refresh the outputs: monthly KPIs are recomputed only for the months the
    batch touches (the stream fact is stored by month, so only those folders
@@ -36,14 +35,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import batches, marts, staging, star
-from shelfwise.sources.catalog import Warehouse, checkpoint_dir, materialize
+from shelfwise.sources.catalog import Warehouse, materialize
 
 UTC = dt.timezone.utc
 AS_OF_STREAM = dt.datetime(2025, 1, 1, tzinfo=UTC)
 FEED_COLUMNS = ["event_id", "till_id", "received_at"] + staging.RAW_COLUMNS
-# Stored events compared against a new batch: redeliveries come minutes
-# after the first arrival, so a day leaves a wide margin.
-REDELIVERY_HORIZON = dt.timedelta(days=1)
 # Hash buckets that customer-keyed outputs are stored and refreshed by.
 CUSTOMER_BUCKETS = 16
 # A store hour closes this long after it ends; later events are late.
@@ -97,10 +93,9 @@ class FeedStore:
         tag = hashlib.md5(source.encode()).hexdigest()[:12]
         root = base or Warehouse(spark, "stream").location
         self.root = f"{root}/{name}_{tag}"
-        # The checkpoint records what was written to this root, so it is
-        # keyed by the root too: another warehouse location starts afresh.
-        run = hashlib.md5(f"{source}\n{self.root}".encode()).hexdigest()[:16]
-        self.checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/stream/{name}_{run}"
+        # The checkpoint records what was written to this root and stays with
+        # it, so a new process goes on where the last one stopped.
+        self.checkpoint = f"{self.root}/_checkpoint"
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -121,18 +116,14 @@ def _store_batch(store: FeedStore, table: str, df: DataFrame, batch_id: int,
     return back.select(*df.columns)
 
 
-def new_events(store: FeedStore, batch: DataFrame, batch_id: int,
-               horizon: dt.timedelta = REDELIVERY_HORIZON) -> DataFrame:
+def new_events(store: FeedStore, batch: DataFrame, batch_id: int) -> DataFrame:
     """This batch's events that no earlier batch stored, each at its first
     arrival, stored as batch `batch_id` of the events table."""
     firsts = earliest_arrivals(batch)
     stored = store.read("events")
     if stored is not None:
-        first_arrival = batch.agg(F.min("received_at")).first()[0]
-        if first_arrival is not None:
-            earlier = stored.where((F.col(_BATCH) < batch_id)
-                                   & (F.col("received_at") >= F.lit(first_arrival - horizon)))
-            firsts = firsts.join(earlier.select("event_id"), on="event_id", how="left_anti")
+        earlier = stored.where(F.col(_BATCH) < batch_id).select("event_id")
+        firsts = firsts.join(earlier, on="event_id", how="left_anti")
     return _store_batch(store, "events", firsts, batch_id)
 
 
