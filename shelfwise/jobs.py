@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, batches, marts, quality, reports, staging, star
+from shelfwise.operators import advice, approx, batches, marts, quality, reports, staging, star
 from shelfwise.plans import refresh
 from shelfwise.sources import files
 from shelfwise.sources.catalog import Warehouse, materialize
@@ -361,3 +361,15 @@ def write_fact_partitioned(spark: SparkSession, data_dir: str, target: str | Non
 
 def store_location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.store_location_variants(staging.store_locations(read_raw(spark, data_dir)))
+
+
+def customer_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return advice.customer_product_recommendations(fact_sales(spark, data_dir), basket_recommendations(spark, data_dir))
+
+
+def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse and test it."""
+    built = _warehouse(spark)
+    refresh.refresh_warehouse(read_raw(spark, data_dir), built, AS_OF)
+    return advice.warehouse_checks(built.table("dim_customers"), built.table("dim_products"),
+                                   spark.table("clean_stores"), built.table("fact_sales"))
