@@ -354,7 +354,9 @@ def write_fact_partitioned(spark: SparkSession, data_dir: str, target: str | Non
     fact = build_fact(spark, data_dir)
     wh = _warehouse(spark)
     path = target or wh.table_path("fact_sales_by_month")
-    fact.write.mode("overwrite").partitionBy("sale_year", "sale_month").parquet(path)
+    # Few files per month: months are gathered, and large ones split again.
+    (fact.hint("rebalance", F.col("sale_year"), F.col("sale_month"))
+     .write.mode("overwrite").partitionBy("sale_year", "sale_month").parquet(path))
     back = spark.read.parquet(path)
     return back.select(*star.FACT_COLUMNS)
 

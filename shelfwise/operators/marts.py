@@ -313,6 +313,19 @@ def pair_counts(items: DataFrame) -> DataFrame:
         F.max("sale_date").alias("last_seen_date"))
 
 
+def pair_count_changes(items: DataFrame) -> DataFrame:
+    """What new lines change in pair_counts. items holds every product of the
+    baskets they belong to, with its lines `before` and those `added`."""
+    basket = ["customer_sk", "sale_date"]
+    a, b = (items.select(*basket, F.col("product_sk").alias(f"product_{x}"), F.col("before").alias(f"before_{x}"),
+                         F.col("added").alias(f"added_{x}")) for x in "ab")
+    changed = a.join(b, on=basket).where((F.col("product_a") != F.col("product_b"))
+                                         & ((F.col("added_a") > 0) | (F.col("added_b") > 0)))
+    more = F.col("added_a") * (F.col("before_b") + F.col("added_b")) + F.col("before_a") * F.col("added_b")
+    return changed.groupBy("product_a", "product_b").agg(
+        F.sum(more).cast("long").alias("cooccurrence_count"), F.max("sale_date").alias("last_seen_date"))
+
+
 def basket_count(items: DataFrame) -> Column:
     """The number of baskets, as a scalar subquery."""
     return items.select("customer_sk", "sale_date").distinct().agg(
@@ -324,10 +337,13 @@ def basket_recommendations(fact: DataFrame, as_of: dt.datetime) -> DataFrame:
     and last date of every ordered pair of different products bought by one
     customer on one day."""
     items = basket_items(fact)
-    pairs = pair_counts(items)
+    return pairs_with_support(pair_counts(items), basket_count(items), as_of)
+
+
+def pairs_with_support(pairs: DataFrame, baskets: Column, as_of: dt.datetime) -> DataFrame:
     return pairs.select(
         "product_a", "product_b", "cooccurrence_count",
-        round_ratio(F.col("cooccurrence_count"), basket_count(items), 2, factor=100).alias("support"),
+        round_ratio(F.col("cooccurrence_count"), baskets, 2, factor=100).alias("support"),
         "last_seen_date",
         as_of_literal(as_of).alias("_generated_at"),
     )

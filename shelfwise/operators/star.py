@@ -18,6 +18,8 @@ from shelfwise.functions.numbers import round_mean
 from shelfwise.operators.staging import as_of_literal
 
 ACTIVE_DAYS = 90
+# Join keys that the lines of one store location are spread over.
+LOCATION_PARTS = 16
 
 
 def dim_customers(clean: DataFrame, as_of: dt.datetime, active_days: int = ACTIVE_DAYS) -> DataFrame:
@@ -133,25 +135,29 @@ def with_location_copies(clean_keyed: DataFrame) -> DataFrame:
     """Add _copies: how many times the line appears in the fan-out fact (its
     location's line count; 1 for a NULL location).
 
-    The count table has one row per distinct location. It is joined without a
-    broadcast hint: adaptive execution turns the join into a broadcast once
-    the measured count table is small enough, and keeps a shuffle join when
-    it is not.
+    A location can hold a large share of all lines, and so can NULL. Lines are
+    therefore spread over LOCATION_PARTS join keys per location, and the count
+    table, with one row per distinct location, is repeated for each.
     """
-    counts = location_multiplicity(clean_keyed)
-    return (clean_keyed.join(counts, on="store_location", how="left")
-            .withColumn("_copies", F.coalesce(F.col("_copies"), F.lit(1)).cast("long")))
+    part = F.pmod(F.xxhash64("customer_id", "ts_key_text", "product_category"), F.lit(LOCATION_PARTS))
+    counts = location_multiplicity(clean_keyed).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LOCATION_PARTS - 1).cast("long"))))
+    return (clean_keyed.withColumn("_part", part).join(counts, on=["store_location", "_part"], how="left")
+            .withColumn("_copies", F.coalesce(F.col("_copies"), F.lit(1)).cast("long")).drop("_part"))
 
 
 def fact_sales_fanout(clean_keyed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The fact as a store join without de-duplication produces it: a line
     whose location text is shared by k lines appears k times.
 
-    Copies are generated by each line's own task (explode of a k-element
-    array), so the flagship store's copies spread over all input tasks.
-    Aggregates over this fact should use with_location_copies weights
-    instead of materialising it.
+    Copies are generated by each line's own task, in two steps of about the
+    square root of k, so no line holds an array of k elements. Aggregates over
+    this fact should use with_location_copies weights instead of
+    materialising it.
     """
-    weighted = with_location_copies(clean_keyed)
-    copies = weighted.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+    step = F.ceil(F.sqrt("_copies"))
+    blocks = with_location_copies(clean_keyed).withColumn("_step", step).withColumn(
+        "_from", F.explode(F.expr("sequence(0L, _copies - 1, _step)")))
+    copies = blocks.withColumn("_copy", F.explode(F.expr(
+        "array_repeat(1, cast(least(_step, _copies - _from) as int))")))
     return fact_columns(copies, as_of)

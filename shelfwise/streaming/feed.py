@@ -15,35 +15,36 @@ Micro-batch steps:
 2. Drop events already stored by an earlier batch, however long ago. Only
    the ids of the stored events are read for that.
 3. Clean and key the new events exactly as the batch fact does.
-4. Refresh the outputs: monthly KPIs are recomputed only for the months the
-   batch touches (the stream fact is stored by month, so only those folders
-   are read); store-hour revenue only for the sale dates it touches;
-   customer activity by merging the batch's first and last sale times into
-   the stored customers of the hash buckets it touches; multi-item rates by
-   recounting only the transactions the batch touches into a transaction
-   table stored by customer bucket. Co-purchase support divides by the number of all baskets, which
-   every batch changes, so pair counts are recomputed over the stored fact.
+4. Add the batch's partial results to each output: sums per day or store
+   hour, first and last times, changes of pair counts. Partial results are
+   merged when an output is read, so a batch neither rewrites a table nor
+   reads the stored fact. Where a count must not see a sale or basket twice,
+   the batch looks up only its own months' keys.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators import batches, marts, staging, star
-from shelfwise.sources.catalog import Warehouse, materialize
+from shelfwise.operators import marts, staging, star
+from shelfwise.sources.catalog import Warehouse
 
 UTC = dt.timezone.utc
 AS_OF_STREAM = dt.datetime(2025, 1, 1, tzinfo=UTC)
 FEED_COLUMNS = ["event_id", "till_id", "received_at"] + staging.RAW_COLUMNS
-# Hash buckets that customer-keyed outputs are stored and refreshed by.
-CUSTOMER_BUCKETS = 16
-# A store hour closes this long after it ends; later events are late.
-HOUR_GRACE = dt.timedelta(hours=2)
+MONTH = ["sale_year", "sale_month"]
+# A store hour closes this many hours after it ends; later events are late.
+GRACE_HOURS = 2
+HOUR_COLUMNS = ["store_sk", "window_start", "window_end", "lines", "units", "revenue"]
+HOUR_SCHEMA = ("store_sk string, window_start timestamp, window_end timestamp, lines bigint, units bigint, "
+               "revenue decimal(28,2)")
+HOUR_SUMS = f"{HOUR_SCHEMA}, closes bigint, closing_day bigint"
 
 _BATCH = "_batch_id"
 
@@ -85,7 +86,7 @@ STREAM_FACT_COLUMNS = ["event_id", "received_at"] + star.FACT_COLUMNS
 
 class FeedStore:
     """Folders of one feed pipeline: de-duplicated events, fact rows and
-    derived outputs, plus the streaming checkpoint."""
+    partial results, plus the streaming checkpoint."""
 
     def __init__(self, spark: SparkSession, source: str, name: str, base: str | None = None):
         self.spark = spark
@@ -101,148 +102,203 @@ class FeedStore:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame | None:
+        """All stored rows, or None if no batch has stored any."""
         return _read_or_none(self.spark, self.path(table))
 
+    def earlier(self, table: str, batch_id: int) -> DataFrame | None:
+        """Rows that batches before this one stored."""
+        stored = self.read(table)
+        return None if stored is None else stored.where(F.col(_BATCH) < batch_id).drop(_BATCH)
 
-def _store_batch(store: FeedStore, table: str, df: DataFrame, batch_id: int,
-                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write df as batch `batch_id` of table (replacing an earlier attempt
-    of the same batch) and return it read back from storage. Extra
-    partition columns come before the batch id, so readers can prune by
-    them."""
-    parts = (partition_by or []) + [_BATCH]
-    _write_partitions(df.withColumn(_BATCH, F.lit(batch_id)), store.path(table), parts)
-    back = store.spark.read.parquet(store.path(table)).where(F.col(_BATCH) == batch_id).drop(_BATCH)
-    return back.select(*df.columns)
+    def add(self, table: str, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> DataFrame:
+        """Store df as batch `batch_id` of table (replacing an earlier attempt
+        of the same batch) and return it read back. Extra partition columns
+        come before the batch id, so readers can prune by them."""
+        rows = df.withColumn(_BATCH, F.lit(batch_id))
+        _write_partitions(rows, self.path(table), (partition_by or []) + [_BATCH])
+        back = self.spark.read.schema(rows.schema).parquet(self.path(table))
+        return back.where(F.col(_BATCH) == batch_id).select(*df.columns)
 
 
 def new_events(store: FeedStore, batch: DataFrame, batch_id: int) -> DataFrame:
     """This batch's events that no earlier batch stored, each at its first
     arrival, stored as batch `batch_id` of the events table."""
     firsts = earliest_arrivals(batch)
-    stored = store.read("events")
-    if stored is not None:
-        earlier = stored.where(F.col(_BATCH) < batch_id).select("event_id")
-        firsts = firsts.join(earlier, on="event_id", how="left_anti")
-    return _store_batch(store, "events", firsts, batch_id)
+    earlier = store.earlier("events", batch_id)
+    if earlier is not None:
+        firsts = firsts.join(earlier.select("event_id"), on="event_id", how="left_anti")
+    return store.add("events", firsts, batch_id)
 
 
-def _affected(df: DataFrame, keys: list[str], table: DataFrame) -> DataFrame:
-    """Rows of table whose keys (NULLs equal) occur in df."""
-    touched = df.select(*keys).distinct()
-    cond = [table[k].eqNullSafe(touched[k]) for k in keys]
-    return table.join(touched, on=cond, how="left_semi")
+def _in_months_of(df: DataFrame) -> Column:
+    """Condition that a row's sale month occurs in df. A micro-batch spans a
+    few months, so this is a short list, and only those months' folders of a
+    table stored by month are read."""
+    found = F.lit(False)
+    for year, month in df.select(*MONTH).distinct().collect():
+        found = found | (F.col("sale_year").eqNullSafe(F.lit(year)) & F.col("sale_month").eqNullSafe(F.lit(month)))
+    return found
 
 
-def _customer_bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(CUSTOMER_BUCKETS)).cast("int")
+def _occurring(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose keys (NULLs equal) occur in other."""
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+    return rows.alias("r").join(other.select(*keys).alias("o"), on=same, how="left_semi")
+
+
+@dataclass
+class MicroBatch:
+    """records: all that arrived, redeliveries included. fact: the lines of
+    events that arrived for the first time."""
+
+    id: int
+    records: DataFrame
+    fact: DataFrame
 
 
 class Outputs:
-    """Per-batch refreshers of the outputs derived from the stream fact."""
+    """Marts of the stream. Each has a method that adds a micro-batch's
+    partial results to those stored, and one, named current_*, that merges
+    the partial results into the mart."""
 
     def __init__(self, store: FeedStore, as_of: dt.datetime = AS_OF_STREAM):
         self.store = store
         self.as_of = as_of
 
-    def fact(self) -> DataFrame:
-        return self.store.spark.read.parquet(self.store.path("fact")).drop(_BATCH)
-
-    def fact_in_months(self, new_fact: DataFrame) -> DataFrame:
-        """Stored stream-fact lines of the calendar months the new lines
-        fall in. A micro-batch spans a few months, so the touched months are
-        a short list, and filtering the month-partitioned fact by it reads
-        only those months' folders."""
-        months = new_fact.select("sale_year", "sale_month").distinct().collect()
-        touched = F.lit(False)
-        for year, month in months:
-            if year is None:
-                touched = touched | F.col("sale_year").isNull()
-            else:
-                touched = touched | ((F.col("sale_year") == year) & (F.col("sale_month") == month))
-        return self.fact().where(touched)
-
-    def sales_kpis(self, new_fact: DataFrame) -> None:
-        lines = self.fact_in_months(new_fact)
-        kpis = marts.sales_kpis(lines, self.as_of)
-        _write_partitions(kpis.withColumns({"_y": F.col("sale_year"), "_m": F.col("sale_month")}),
-                          self.store.path("sales_kpis"), ["_y", "_m"])
-
-    def store_hours(self, new_fact: DataFrame) -> None:
-        timed = new_fact.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull())
-        lines = _affected(timed, ["sale_date"], self.fact_in_months(timed))
-        lines = lines.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull())
-        # UTC clock hours from epoch seconds, independent of the session zone.
-        hour_start = F.floor(F.unix_seconds(F.col("transaction_timestamp")) / 3600) * 3600
-        start = F.timestamp_seconds(hour_start)
-        end = F.timestamp_seconds(hour_start + 3600)
-        closes = F.timestamp_seconds(hour_start + 3600 + int(HOUR_GRACE.total_seconds()))
-        placed = lines.select("*", start.alias("window_start"), end.alias("window_end"),
-                              (F.col("received_at") > closes).alias("_late"))
-        hourly = (placed.where(~F.col("_late"))
-                  .groupBy("store_sk", "window_start", "window_end", "sale_date")
-                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
-                       F.sum("total_amount").cast("decimal(28,2)").alias("revenue")))
-        _write_partitions(hourly, self.store.path("store_hourly_revenue"), ["sale_date"])
-        late = placed.where(F.col("_late")).select(
+    # Monthly KPIs
+
+    def sales_kpis(self, batch: MicroBatch) -> None:
+        """Add the batch's daily category sums. A sale that an earlier batch
+        has counted already (another of its lines came then) is taken off
+        the batch's transactions again."""
+        day = ["sale_date", *MONTH, "sale_week", "category"]
+        sales = self.store.add(
+            "sales", batch.fact.withColumn("category", marts.kpi_category(batch.fact)).select(*day, "sales_sk").distinct(),
+            batch.id, MONTH)
+        daily = marts.daily_category_sales(batch.fact).drop("avg_unit_price")
+        earlier = self.store.earlier("sales", batch.id)
+        if earlier is not None:
+            # A sale can be stored by several batches; it counts once here.
+            counted = _occurring(sales, earlier.where(_in_months_of(sales)), [*day, "sales_sk"])
+            again = counted.groupBy(*day).agg((-F.count(F.lit(1))).alias("transactions"))
+            daily = daily.unionByName(again, allowMissingColumns=True)
+        self.store.add("daily_sales", daily, batch.id)
+
+    def current_sales_kpis(self) -> DataFrame:
+        return marts.sales_kpis_from_base(self.store.read("daily_sales"), self.as_of)
+
+    # Store hours
+
+    def store_hours(self, batch: MicroBatch) -> None:
+        """Add the batch's store-hour sums and late events, and publish the
+        hours that its records close."""
+        lines = batch.fact.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull())
+        # Clock hours are counted from the epoch, whatever the session's zone.
+        hour = F.floor(F.unix_seconds("transaction_timestamp") / 3600)
+        placed = (lines.withColumn("closes", hour + 1 + GRACE_HOURS)
+                  .withColumns({"window_start": F.timestamp_seconds(hour * 3600),
+                                "window_end": F.timestamp_seconds((hour + 1) * 3600),
+                                "_late": F.col("received_at") > F.timestamp_seconds(F.col("closes") * 3600)}))
+        sums = (placed.where(~F.col("_late")).groupBy("store_sk", "window_start", "window_end", "closes")
+                .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
+                     F.sum("total_amount").cast("decimal(28,2)").alias("revenue")))
+        self.store.add("store_hours", sums.withColumn("closing_day", F.floor(F.col("closes") / 24)), batch.id, ["closing_day"])
+        late_by = F.unix_micros("received_at") - F.unix_micros("window_end")
+        self.store.add("late_events", placed.where("_late").select(
             "event_id", "store_sk", "transaction_timestamp", "received_at",
-            ((F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("window_end")))
-             / F.lit(1e6)).cast("double").alias("lateness_seconds"), "sale_date")
-        _write_partitions(late, self.store.path("late_events"), ["sale_date"])
-
-    def customers(self, new_fact: DataFrame) -> None:
-        """Merge the batch's first and last sale times into the stored
-        customer rows of the buckets it touches (earlier and later win), so
-        only the customer table is read, never the fact. Re-applying a batch
-        changes nothing, because min and max are idempotent."""
-        lines = new_fact.select(F.col("_customer_id").alias("customer_id"),
-                                F.col("transaction_timestamp").alias("parsed_ts"))
-        buckets = [r[0] for r in lines.select(_customer_bucket("customer_id")).distinct().collect()]
-        stored = self.store.read("customers")
-        if stored is None:
-            merged = star.dim_customers(lines, self.as_of)
-        else:
-            touched = stored.where(F.col("_bucket").isin(buckets)).drop("_bucket")
-            # The merged rows replace the folders they were read from, so
-            # they are stored once before the overwrite.
-            merged = materialize(batches.upsert_customers(touched, lines, self.as_of))
-        _write_partitions(merged.withColumn("_bucket", _customer_bucket("customer_id")),
-                          self.store.path("customers"), ["_bucket"])
-
-    def multi_item(self, new_fact: DataFrame) -> None:
-        """Keep a transaction table (customer, minute, distinct products)
-        stored by customer bucket. A batch recomputes only the transactions
-        it touches, from the month folders its lines fall in (a transaction's
-        lines share its minute, hence its month), merges them into the
-        touched buckets, and re-derives those buckets' customer rates."""
-        keys = ["customer_sk", "transaction_timestamp"]
-        touched_txns = new_fact.select(*keys).distinct()
-        cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
-        lines = (self.fact_in_months(new_fact).alias("f")
-                 .join(touched_txns.alias("t"), on=cond, how="left_semi"))
-        recounted = marts.transaction_item_counts(lines).withColumn(
-            "_bucket", _customer_bucket("customer_sk"))
-        buckets = [r[0] for r in recounted.select("_bucket").distinct().collect()]
-        stored = self.store.read("transactions")
-        if stored is None:
-            merged = recounted
-        else:
-            kept = stored.where(F.col("_bucket").isin(buckets)).alias("s").join(
-                touched_txns.alias("t"),
-                on=[F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys], how="left_anti")
-            # The merged rows replace the folders they were read from.
-            merged = materialize(kept.unionByName(recounted))
-        _write_partitions(merged, self.store.path("transactions"), ["_bucket"])
-        txns = self.store.spark.read.parquet(self.store.path("transactions")).where(
-            F.col("_bucket").isin(buckets))
-        per = txns.groupBy("_bucket", "customer_sk").agg(
-            F.count(F.lit(1)).alias("total_txns"),
-            F.count_if(F.col("product_count") > 1).alias("multi_item_txns"))
-        _write_partitions(per, self.store.path("multi_item"), ["_bucket"])
-
-    def basket_pairs(self, new_fact: DataFrame) -> None:
-        recs = marts.basket_recommendations(self.fact(), self.as_of)
-        recs.write.mode("overwrite").parquet(self.store.path("basket_pairs"))
+            (late_by / F.lit(1e6)).cast("double").alias("lateness_seconds")), batch.id)
+        self._publish_hours(batch)
+
+    def _publish_hours(self, batch: MicroBatch) -> None:
+        """Publish each hour once: when the first record arrives after it has
+        closed. Files must arrive in the order of received_at."""
+        earlier = self.store.earlier("arrivals", batch.id)
+        # The first record after each full hour: one row per clock hour.
+        now = self.store.add("arrivals", batch.records.where("received_at is not null")
+                             .groupBy(F.expr("(unix_micros(received_at) - 1) div 3600000000").alias("after"))
+                             .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")), batch.id)
+        seen = now if earlier is None else now.unionByName(earlier)
+        before = None if earlier is None else earlier.agg(F.max("after"), F.unix_micros(F.max("last"))).first()
+        first = seen.groupBy("after").agg(F.min("first").alias("published_at"))
+        previous = F.lag("after").over(Window.orderBy("after"))
+        closing = (first.withColumn("previous", previous).where("previous is not null")
+                   .select(F.explode(F.expr("sequence(previous + 1, after)")).alias("closes"), "published_at"))
+        hours = self._hour_sums(F.lit(True))
+        if before is not None and before[0] is not None:
+            closing = closing.where(F.unix_micros("published_at") > before[1])
+            hours = self._hour_sums(F.col("closing_day") >= before[0] // 24)
+        self.store.add("published_hours", hours.join(closing, "closes").select(*HOUR_COLUMNS, "published_at"), batch.id)
+
+    def _hour_sums(self, condition: Column) -> DataFrame:
+        stored = self.store.spark.read.schema(HOUR_SUMS).parquet(self.store.path("store_hours"))
+        return (stored.where(condition).groupBy("store_sk", "window_start", "window_end", "closes")
+                .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
+                     F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
+
+    def published_store_hours(self) -> DataFrame:
+        """Closed hours as they were published, with the time of that."""
+        return (self.store.spark.read.schema(f"{HOUR_SCHEMA}, published_at timestamp")
+                .parquet(self.store.path("published_hours")))
+
+    def current_store_hours(self) -> DataFrame:
+        """Published hours, and those that are still open, as they stand."""
+        published = self.published_store_hours().select(*HOUR_COLUMNS)
+        still_open = self._hour_sums(F.lit(True)).join(published, ["store_sk", "window_start"], "left_anti")
+        return published.unionByName(still_open.select(*HOUR_COLUMNS))
+
+    def late_events(self) -> DataFrame:
+        return (self.store.spark.read.schema(
+            "event_id bigint, store_sk string, transaction_timestamp timestamp, received_at timestamp, "
+            "lateness_seconds double").parquet(self.store.path("late_events")))
+
+    # Customers
+
+    def customers(self, batch: MicroBatch) -> None:
+        """Add the first and last sale time of the batch's customers."""
+        self.store.add("customers", batch.fact.groupBy(F.col("_customer_id").alias("customer_id")).agg(
+            F.min("transaction_timestamp").alias("first"), F.max("transaction_timestamp").alias("last")), batch.id)
+
+    def current_customers(self) -> DataFrame:
+        times = self.store.read("customers").select("customer_id", F.explode(F.array("first", "last")).alias("parsed_ts"))
+        return star.dim_customers(times, self.as_of)
+
+    # Transactions with several products
+
+    def multi_item(self, batch: MicroBatch) -> None:
+        """Add the products of the batch's transactions."""
+        self.store.add("transaction_products", batch.fact.select(
+            "customer_sk", "transaction_timestamp", "product_sk").distinct(), batch.id)
+
+    def current_multi_item(self) -> DataFrame:
+        return marts.multi_item_transactions(self.store.read("transaction_products"))
+
+    # Products bought together
+
+    def basket_pairs(self, batch: MicroBatch) -> None:
+        """Add what the batch changes in the pair counts and in the number of
+        baskets. Only the baskets that it adds lines to are read again."""
+        month = {"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")}
+        items = (marts.basket_items(batch.fact).withColumnRenamed("n", "added")
+                 .withColumns({"before": F.lit(0).cast("long"), **month}))
+        earlier = self.store.earlier("basket_items", batch.id)
+        if earlier is not None:
+            earlier = earlier.where(_in_months_of(items) & (F.col("added") > 0))
+            known = _occurring(earlier, items, ["customer_sk", "sale_date"])
+            items = items.unionByName(known.withColumn("before", F.col("added")).withColumn("added", F.lit(0).cast("long")))
+        items = self.store.add("basket_items", items.groupBy("customer_sk", "sale_date", "product_sk", *MONTH).agg(
+            F.sum("before").alias("before"), F.sum("added").alias("added")), batch.id, MONTH)
+        self.store.add("pair_changes", marts.pair_count_changes(items), batch.id)
+        new = items.groupBy("customer_sk", "sale_date").agg(F.sum("before").alias("before")).where("before = 0")
+        self.store.add("basket_totals", new.agg(F.count(F.lit(1)).alias("baskets")), batch.id)
+
+    def current_basket_pairs(self) -> DataFrame:
+        changes = self.store.spark.read.schema(
+            "product_a string, product_b string, cooccurrence_count bigint, last_seen_date date").parquet(
+            self.store.path("pair_changes"))
+        pairs = changes.groupBy("product_a", "product_b").agg(
+            F.sum("cooccurrence_count").alias("cooccurrence_count"), F.max("last_seen_date").alias("last_seen_date"))
+        baskets = self.store.read("basket_totals").agg(F.sum("baskets").alias("baskets")).scalar()
+        return marts.pairs_with_support(pairs, baskets, self.as_of)
 
 
 def run_feed(spark: SparkSession, source: str, name: str, refreshers: list[str],
@@ -259,10 +315,9 @@ def run_feed(spark: SparkSession, source: str, name: str, refreshers: list[str],
     def process(batch: DataFrame, batch_id: int) -> None:
         events = new_events(store, batch, batch_id)
         if with_fact or refreshers:
-            new_fact = _store_batch(store, "fact", stream_fact_rows(events, as_of), batch_id,
-                                    partition_by=["sale_year", "sale_month"])
+            fact = store.add("fact", stream_fact_rows(events, as_of), batch_id, MONTH)
             for refresher in refreshers:
-                getattr(outputs, refresher)(new_fact)
+                getattr(outputs, refresher)(MicroBatch(batch_id, batch, fact))
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -307,38 +362,29 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = run_feed(spark, _feed_source(data_dir), "kpis", ["sales_kpis"])
-    return spark.read.parquet(store.path("sales_kpis")).drop("_y", "_m")
+    return Outputs(run_feed(spark, _feed_source(data_dir), "kpis", ["sales_kpis"])).current_sales_kpis()
 
 
 def stream_store_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = run_feed(spark, _feed_source(data_dir), "hours", ["store_hours"])
-    return spark.read.parquet(store.path("store_hourly_revenue")).select(
-        "store_sk", "window_start", "window_end", "lines", "units", "revenue")
+    return Outputs(run_feed(spark, _feed_source(data_dir), "hours", ["store_hours"])).current_store_hours()
+
+
+def stream_store_hourly_revenue_emitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every closed store hour once, with the arrival that published it."""
+    return Outputs(run_feed(spark, _feed_source(data_dir), "hours", ["store_hours"])).published_store_hours()
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = run_feed(spark, _feed_source(data_dir), "hours", ["store_hours"])
-    late = store.read("late_events")
-    if late is None:
-        return spark.createDataFrame([], "event_id bigint, store_sk string, transaction_timestamp timestamp, "
-                                         "received_at timestamp, lateness_seconds double")
-    return late.select("event_id", "store_sk", "transaction_timestamp", "received_at", "lateness_seconds")
+    return Outputs(run_feed(spark, _feed_source(data_dir), "hours", ["store_hours"])).late_events()
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = run_feed(spark, _feed_source(data_dir), "customers", ["customers"])
-    return spark.read.parquet(store.path("customers")).select(
-        "customer_id", "customer_sk", "first_seen_at", "last_seen_at", "ingested_at",
-        "customer_segment", "is_active", "record_created_at")
+    return Outputs(run_feed(spark, _feed_source(data_dir), "customers", ["customers"])).current_customers()
 
 
 def stream_basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = run_feed(spark, _feed_source(data_dir), "pairs", ["basket_pairs"])
-    return spark.read.parquet(store.path("basket_pairs"))
+    return Outputs(run_feed(spark, _feed_source(data_dir), "pairs", ["basket_pairs"])).current_basket_pairs()
 
 
 def stream_multi_item_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = run_feed(spark, _feed_source(data_dir), "multi", ["multi_item"])
-    per = spark.read.parquet(store.path("multi_item")).drop("_bucket")
-    return marts.multi_item_rates(per)
+    return Outputs(run_feed(spark, _feed_source(data_dir), "multi", ["multi_item"])).current_multi_item()

@@ -3,6 +3,7 @@ later file equal the batch computations over the de-duplicated events."""
 
 from __future__ import annotations
 
+import bisect
 import tempfile
 
 import pytest
@@ -50,28 +51,27 @@ def test_feed_outputs_match_batch(spark, inbox):
     expected_fact = feed.stream_fact_rows(expected_events)
     assert _same(fact.select(*feed.STREAM_FACT_COLUMNS), expected_fact.select(*feed.STREAM_FACT_COLUMNS))
 
-    kpis = spark.read.parquet(store.path("sales_kpis")).drop("_y", "_m")
+    outputs = feed.Outputs(store)
+    kpis = outputs.current_sales_kpis()
     assert _same(kpis, marts.sales_kpis(fact, feed.AS_OF_STREAM).select(*kpis.columns))
 
-    customers = spark.read.parquet(store.path("customers")).drop("_bucket")
+    customers = outputs.current_customers()
     clean = fact.select(F.col("_customer_id").alias("customer_id"),
                         F.col("transaction_timestamp").alias("parsed_ts"))
     assert _same(customers.select(*star.dim_customers(clean, feed.AS_OF_STREAM).columns),
                  star.dim_customers(clean, feed.AS_OF_STREAM))
 
-    multi = marts.multi_item_rates(spark.read.parquet(store.path("multi_item")).drop("_bucket"))
+    multi = outputs.current_multi_item()
     assert _same(multi, marts.multi_item_transactions(fact))
 
-    pairs = spark.read.parquet(store.path("basket_pairs"))
+    pairs = outputs.current_basket_pairs()
     assert _same(pairs, marts.basket_recommendations(fact, feed.AS_OF_STREAM))
 
-    hourly = spark.read.parquet(store.path("store_hourly_revenue"))
-    late = store.read("late_events")
-    timed = fact.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull()).count()
-    late_n = 0 if late is None else late.count()
-    assert hourly.agg(F.sum("lines")).first()[0] + late_n == timed
-    if late is not None:
-        assert late.where(F.col("lateness_seconds") <= 7200).count() == 0
+    timed = fact.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull())
+    assert outputs.current_store_hours().agg(F.sum("lines")).first()[0] + outputs.late_events().count() == timed.count()
+    assert outputs.late_events().where(F.col("lateness_seconds") <= 7200).count() == 0
+    published = outputs.published_store_hours()
+    _check_published(published, timed, arrived)
 
     # Files that arrive later are processed once, with redeliveries dropped
     # against the events already stored.
@@ -82,8 +82,34 @@ def test_feed_outputs_match_batch(spark, inbox):
     assert all_events.count() == events.select("event_id").distinct().count()
     assert all_events.select("event_id").distinct().count() == all_events.count()
     fact = spark.read.parquet(store.path("fact")).drop("_batch_id")
-    kpis = spark.read.parquet(store.path("sales_kpis")).drop("_y", "_m")
+    outputs = feed.Outputs(store)
+    kpis = outputs.current_sales_kpis()
     assert _same(kpis, marts.sales_kpis(fact, feed.AS_OF_STREAM).select(*kpis.columns))
+    assert _same(outputs.current_basket_pairs(), marts.basket_recommendations(fact, feed.AS_OF_STREAM))
+    assert _same(outputs.current_multi_item(), marts.multi_item_transactions(fact))
+    timed = fact.where(F.col("transaction_timestamp").isNotNull() & F.col("store_sk").isNotNull())
+    assert outputs.current_store_hours().agg(F.sum("lines")).first()[0] + outputs.late_events().count() == timed.count()
+    _check_published(outputs.published_store_hours(), timed, spark.read.parquet(source))
+
+
+def _check_published(published, timed, records):
+    """Hours, their sums and publication times, found by plain loops."""
+    arrivals = sorted(r[0].timestamp() for r in records.select("received_at").collect())
+    hours = {}
+    for store, sold, received, quantity in timed.select(
+            "store_sk", "transaction_timestamp", "received_at", "quantity").collect():
+        start = sold.timestamp() // 3600 * 3600
+        if received.timestamp() <= start + 3 * 3600:
+            lines, units = hours.get((store, start), (0, 0))
+            hours[store, start] = lines + 1, units + (quantity or 0)
+    expected = set()
+    for (store, start), sums in hours.items():
+        after = bisect.bisect_right(arrivals, start + 3 * 3600)
+        if after < len(arrivals):
+            expected.add((store, start, *sums, arrivals[after]))
+    rows = published.collect()
+    got = {(r.store_sk, r.window_start.timestamp(), r.lines, r.units or 0, r.published_at.timestamp()) for r in rows}
+    assert len(rows) == len(got) and got == expected
 
 
 def test_landing_is_exactly_once(spark, inbox):
