@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import advice, approx, batches, marts, quality, reports, staging, star
+from shelfwise.operators import advice, approx, batches, history, marts, outlook, quality, reports, staging, star
 from shelfwise.plans import refresh
 from shelfwise.sources import files
 from shelfwise.sources.catalog import Warehouse, materialize
 from shelfwise.sources.files import spread_input
+from shelfwise.streaming import feed
 
 UTC = dt.timezone.utc
 # The run time of the warehouse build over the bulk load.
@@ -202,12 +203,15 @@ def product_id_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_sales(spark, data_dir)
-    fact = build_fact(spark, data_dir)
-    customers = star.dim_customers(clean, AS_OF)
+    return _assigned_segments(read_raw(spark, data_dir), AS_OF)
+
+
+def _assigned_segments(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+    keyed = staging.clean_sales_with_key_text(staging.stg_sales(raw, as_of))
+    fact = star.fact_sales(keyed, as_of)
     top = marts.customer_top_category(marts.customer_category_share(fact))
-    segments = marts.customer_segments(fact, AS_OF)
-    return reports.customer_segment_assignment(customers, top, segments)
+    return reports.customer_segment_assignment(
+        star.dim_customers(keyed, as_of), top, marts.customer_segments(fact, as_of))
 
 
 # -- approximate analytics -------------------------------------------------
@@ -375,3 +379,35 @@ def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh_warehouse(read_raw(spark, data_dir), built, AS_OF)
     return advice.warehouse_checks(built.table("dim_customers"), built.table("dim_products"),
                                    spark.table("clean_stores"), built.table("fact_sales"))
+
+
+def match_returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.returns_with_purchases(build_fact(spark, data_dir))
+
+
+def forecast_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight weeks up to the build, to check the forecast, and the next eight."""
+    today = AS_OF.date()
+    return outlook.category_unit_forecast(build_fact(spark, data_dir), [today - dt.timedelta(56), today], today)
+
+
+def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores 90 days before the build, whose outcome is known, and now."""
+    today = AS_OF.date()
+    fact = materialize(build_fact(spark, data_dir).select("customer_sk", "sale_date"))
+    return outlook.activity_scores(fact, [today - dt.timedelta(90), today], today)
+
+
+def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after three refreshes: over the bulk load, then with
+    the till feed's events, then with the new rows of the export."""
+    bulk = read_raw(spark, data_dir)
+    events = feed.stream_dedupe_feed(spark, data_dir)
+    export = batches.new_rows(batches.accepted_export_rows(read_export(spark, data_dir)), bulk)
+    stored, lines = _warehouse(spark), None
+    for added, as_of in [(bulk, AS_OF), (events, feed.AS_OF_STREAM), (export, AS_OF_AFTER_EXPORT)]:
+        added = added.select(*[F.col(c).cast(bulk.schema[c].dataType) for c in staging.RAW_COLUMNS])
+        lines = added if lines is None else lines.unionByName(added)
+        before = stored.table("customer_segment_history") if stored.has_table("customer_segment_history") else None
+        stored.save_table(history.with_refresh(before, _assigned_segments(lines, as_of), as_of), "customer_segment_history")
+    return stored.table("customer_segment_history")

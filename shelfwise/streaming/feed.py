@@ -105,6 +105,10 @@ class FeedStore:
         """All stored rows, or None if no batch has stored any."""
         return _read_or_none(self.spark, self.path(table))
 
+    def read_as(self, table: str, schema: str) -> DataFrame:
+        """All stored rows of a table that may have none."""
+        return self.spark.read.schema(schema).parquet(self.path(table)).drop(_BATCH)
+
     def earlier(self, table: str, batch_id: int) -> DataFrame | None:
         """Rows that batches before this one stored."""
         stored = self.read(table)
@@ -230,15 +234,14 @@ class Outputs:
         self.store.add("published_hours", hours.join(closing, "closes").select(*HOUR_COLUMNS, "published_at"), batch.id)
 
     def _hour_sums(self, condition: Column) -> DataFrame:
-        stored = self.store.spark.read.schema(HOUR_SUMS).parquet(self.store.path("store_hours"))
+        stored = self.store.read_as("store_hours", HOUR_SUMS)
         return (stored.where(condition).groupBy("store_sk", "window_start", "window_end", "closes")
                 .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
                      F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
 
     def published_store_hours(self) -> DataFrame:
         """Closed hours as they were published, with the time of that."""
-        return (self.store.spark.read.schema(f"{HOUR_SCHEMA}, published_at timestamp")
-                .parquet(self.store.path("published_hours")))
+        return self.store.read_as("published_hours", f"{HOUR_SCHEMA}, published_at timestamp")
 
     def current_store_hours(self) -> DataFrame:
         """Published hours, and those that are still open, as they stand."""
@@ -247,9 +250,9 @@ class Outputs:
         return published.unionByName(still_open.select(*HOUR_COLUMNS))
 
     def late_events(self) -> DataFrame:
-        return (self.store.spark.read.schema(
+        return self.store.read_as("late_events", (
             "event_id bigint, store_sk string, transaction_timestamp timestamp, received_at timestamp, "
-            "lateness_seconds double").parquet(self.store.path("late_events")))
+            "lateness_seconds double"))
 
     # Customers
 
@@ -292,9 +295,8 @@ class Outputs:
         self.store.add("basket_totals", new.agg(F.count(F.lit(1)).alias("baskets")), batch.id)
 
     def current_basket_pairs(self) -> DataFrame:
-        changes = self.store.spark.read.schema(
-            "product_a string, product_b string, cooccurrence_count bigint, last_seen_date date").parquet(
-            self.store.path("pair_changes"))
+        changes = self.store.read_as(
+            "pair_changes", "product_a string, product_b string, cooccurrence_count bigint, last_seen_date date")
         pairs = changes.groupBy("product_a", "product_b").agg(
             F.sum("cooccurrence_count").alias("cooccurrence_count"), F.max("last_seen_date").alias("last_seen_date"))
         baskets = self.store.read("basket_totals").agg(F.sum("baskets").alias("baskets")).scalar()
