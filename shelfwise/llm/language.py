@@ -8,6 +8,8 @@ languages are compared by the sum over its words.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,24 +91,21 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
         {"languages": model.languages, "words": model.words, "grams": model.grams})
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import re
-
-        languages, words = state.value["languages"], re.compile(WORD)
+        languages = state.value["languages"]
         if "scores" not in state.value:
-            state.value["scores"] = _word_scorer(state.value["words"], state.value["grams"], len(languages))
+            state.value["scores"] = _run_scorer(state.value["words"], state.value["grams"], len(languages))
         scores = state.value["scores"]
         for batch in text_slices(batches, "text"):
             rows = []
             for text in batch["text"].to_pylist():
-                found = words.findall((text or "").lower())
+                runs = b"".join(map(scores.__getitem__, (text or "").lower().split()))
+                *total, known, found = np.frombuffer(runs).reshape(-1, len(languages) + 2).sum(axis=0)
                 if not found or not languages:
                     rows.append((UNDETERMINED, 0.0, 0.0))
                     continue
-                total = np.fromiter(map(scores.__getitem__, found), np.dtype((float, len(languages) + 1)),
-                                    len(found)).sum(axis=0)
-                best = int(total[:-1].argmax())
-                score = 1 / np.exp(total[:-1] - total[best]).sum()
-                rows.append((languages[best], float(score), float(total[-1] / len(found))))
+                best = int(np.argmax(total))
+                score = 1 / np.exp(np.array(total) - total[best]).sum()
+                rows.append((languages[best], float(score), float(known / found)))
             langs, probabilities, evidence = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], pa.array(langs), pa.array(probabilities), pa.array(evidence)],
@@ -118,16 +117,26 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
             .withColumnRenamed("doc", id_col))
 
 
-def _word_scorer(words: dict, grams: dict, languages: int) -> Memo:
-    """Scores of a word in each language, then 1 if the model knows it or a
-    part of it, else 0."""
+def _run_scorer(words: dict, grams: dict, languages: int) -> Memo:
+    """The summed scores of a run's words (a run lies between white space) in
+    each language, how many of them the model knows by the word or a part of
+    it, and how many there are; as the bytes of doubles."""
+    find = re.compile(WORD).findall
+
     def score(word: str) -> tuple[float, ...]:
         if word in words:
-            return *words[word], 1.0
+            return *words[word], 1.0, 1.0
         padded = f" {word} "
         for n in range(LONGEST, 0, -1):
             known = [grams[g] for i in range(len(padded) - n + 1) if (g := padded[i:i + n]) in grams and g != " "]
             if known:
-                return *(sum(column) / len(known) for column in zip(*known)), float(n > 1)
-        return (0.0,) * (languages + 1)
-    return Memo(score, 400_000)
+                return *(sum(column) / len(known) for column in zip(*known)), float(n > 1), 1.0
+        return *(0.0,) * (languages + 1), 1.0
+
+    def score_run(run: str) -> bytes:
+        found = find(run)
+        if len(found) == 1:
+            return array("d", score(found[0])).tobytes()
+        return np.array([score(word) for word in found]).reshape(-1, languages + 2).sum(axis=0).tobytes()
+
+    return Memo(score_run, max(1000, 4_000_000 // (languages + 6)))
