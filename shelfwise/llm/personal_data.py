@@ -22,7 +22,7 @@ from shelfwise.llm.arrow_text import text_slices
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 LONGEST = 16
-CONTEXT = 40  # characters read around a digit or @
+CONTEXT = 40  # characters read around a digit, @ or secret's name
 
 _EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]")
 _EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -30,7 +30,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SECRET = re.compile(r"""(?i)\b(?:token|secret|password|passwd|api[_-]?key)["']?\s*[=:]\s*["']([^"'\s]{12,200})["']""")
+# A name that secrets are given under, up to where the value begins.
+_SECRET_NAME = re.compile(r"""(?i)(?:token|secret|password|passwd|api[_-]?key)["']?\s*[=:]\s*["']?""")
 _TOKEN = re.compile(r"[^\W_]+|\S")
+_MARK = re.compile("[0-9@]")
+_RUN = re.compile(r"\S*")
 
 
 def _luhn(digits: str) -> bool:
@@ -84,41 +88,66 @@ class SpanModel:
 
 
 def windows(text: str, known: list[tuple[str, int, int]] = ()) -> list[tuple[int, int]]:
-    """Stretches around digits and @, where entities can be, except those
-    that lie in known spans."""
-    found: list[tuple[int, int]] = []
+    """Stretches around digits, @ and the values of named secrets, where
+    entities can be. What lies in known spans opens none, but what follows
+    them does, also without white space between."""
+    hits = [(m.start(), m.end()) for m in _secret_names(text, 0, len(text))]
     inside = sorted((start, end) for _, start, end in known)
-    at = 0
-    for hit in re.finditer(r"[0-9@]\S*", text):
+    at = place = 0
+    while hit := _MARK.search(text, place):
         while at < len(inside) and inside[at][1] <= hit.start():
             at += 1
         if at < len(inside) and inside[at][0] <= hit.start():
-            continue
-        start, end = max(0, hit.start() - CONTEXT), min(len(text), hit.end() + CONTEXT)
+            place = inside[at][1]
+        else:
+            place = _RUN.match(text, hit.start()).end()
+            hits.append((hit.start(), place))
+    found: list[tuple[int, int]] = []
+    run = 0
+    for first, last in sorted(hits):
+        if last >= run:
+            run = _RUN.match(text, last).end()
+        start, end = max(0, first - CONTEXT), min(len(text), run + CONTEXT)
         if found and start <= found[-1][1]:
-            found[-1] = found[-1][0], end
+            found[-1] = found[-1][0], max(end, found[-1][1])
         else:
             found.append((start, end))
     return found
 
 
+def _secret_names(text: str, start: int, end: int) -> list[re.Match]:
+    lower = text[start:end].lower()
+    if not any(word in lower for word in ("token", "secret", "passw", "api")):
+        return []
+    return list(_SECRET_NAME.finditer(text, start, end))
+
+
 def candidate_spans(text: str, start: int, end: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]], list[list[str]]]:
     """The tokens of a window, its candidate spans as (first, last + 1) token
-    numbers, ordered by their last token, and their features."""
+    numbers, ordered by their last token, and their features. Spans hold a
+    digit or @, or begin where the value of a named secret does."""
     tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
     words = [text[a:b].lower() for a, b in tokens]
     marked = np.cumsum([0, *(w == "@" or any(map(str.isdigit, w)) for w in words)])
+    values = {m.end() for m in _secret_names(text, start, end)}
+    named = [a in values for a, _ in tokens]
+    keys, key = [], ""
+    for i, word in enumerate(words):
+        keys.append(key if i and words[i - 1] in "\"'=:" else None)
+        if word not in "\"'=:":
+            key = word
     spans, features = [], []
     for last in range(1, len(tokens) + 1):
         for first in range(max(0, last - LONGEST), last):
-            if marked[last] == marked[first] or words[first] in ",;:=\"'" or words[last - 1] in ",;:.=\"'":
+            if marked[last] == marked[first] and not named[first] or words[first] in ",;:=\"'" or words[last - 1] in ",;:.=\"'":
                 continue
             spans.append((first, last))
-            features.append(_features(text[tokens[first][0]:tokens[last - 1][1]], words, first, last))
+            features.append(_features(text[tokens[first][0]:tokens[last - 1][1]], words, first, last, keys[first]))
     return tokens, spans, features
 
 
-def _features(span: str, words: list[str], first: int, last: int) -> list[str]:
+def _features(span: str, words: list[str], first: int, last: int, key: str | None) -> list[str]:
+    """key is the word before the quotes and signs that lead to a value."""
     digits = sum(map(str.isdigit, span))
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d", "9", span))
     short = re.sub(r"(?:a9+)+a?|(?:9+a)+9*", "x", shape) if digits > 3 else shape
@@ -127,7 +156,7 @@ def _features(span: str, words: list[str], first: int, last: int) -> list[str]:
     return ["bias", "shape " + re.sub("9+", "9", shape)[:40], "exact " + shape[:40], "short " + short[:40] + size,
             f"digits {min(digits, 20)} {len(span) - digits > 0}",
             "before " + (before if not before.isalpha() else "word"), "after " + (after if not after.isalpha() else "word"),
-            "key " + " ".join(words[max(0, first - 3):first][:1]) if before in "\"'=:" else "no key",
+            "no key" if key is None else "key " + key,
             f"card {digits} {_luhn(re.sub('[^0-9]', '', span))}" if digits > 12 else "few digits"]
 
 
@@ -195,17 +224,23 @@ def _span_probabilities(n: int, spans: np.ndarray, scores: np.ndarray) -> np.nda
 
 def find_spans(text: str, base: list[tuple[str, int, int]], model: SpanModel,
                threshold: float = 3.0) -> list[tuple[str, int, int]]:
-    """The exact patterns' spans and those that the model adds: spans that
-    overlap none of them and score at least `threshold`."""
-    added = []
-    for start, end in windows(text, base):
+    """The exact patterns' spans, quoted values of named secrets, and what the
+    model adds: spans that overlap none of these and score at least
+    `threshold`."""
+    found = windows(text, base)
+    added = [("secret", *m.span(1)) for start, end in found for m in _SECRET.finditer(text, start, end)
+             if all(m.end(1) <= s or e <= m.start(1) for _, s, e in base)]
+    known = base + added
+    for start, end in found:
+        near = [(s, e) for _, s, e in known if s < end and e > start]
         tokens, spans, features = candidate_spans(text, start, end)
-        if not spans:
+        free = [i for i, (first, last) in enumerate(spans)
+                if all(tokens[last - 1][1] <= s or e <= tokens[first][0] for s, e in near)]
+        if not free:
             continue
-        for kind, first, last in best_spans(tokens, spans, model.score(features) - threshold):
-            a, b = tokens[first][0], tokens[last - 1][1]
-            if all(b <= s or e <= a for _, s, e in base):
-                added.append((KINDS[kind], a, b))
+        spans, scores = [spans[i] for i in free], model.score([features[i] for i in free])
+        for kind, first, last in best_spans(tokens, spans, scores - threshold):
+            added.append((KINDS[kind], tokens[first][0], tokens[last - 1][1]))
     return sorted(base + added, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 

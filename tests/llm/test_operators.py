@@ -244,6 +244,18 @@ def test_personal_data(spark):
     assert rows[2]["masked"] == "" and [s["kind"] for s in rows[3]["base"]] == ["ip", "card"]
 
 
+def test_secrets_beside_exact_matches_and_without_digits():
+    # Made-up personal data and secrets.
+    rng = random.Random(5)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(150)]
+    model = personal_data.fit([f'the token = "{key}" of version 2.0' for key in keys[1:]])
+    for text, secret in [(f'{{"email":"a1@x.com","token":"{keys[0]}"}}', keys[0]),
+                         (f'10.0.0.1,"b2@x.com",api_token="{keys[0]}",end', keys[0]),
+                         ('set password="correct-horse-battery-staple" now', "correct-horse-battery-staple")]:
+        found = personal_data.find_spans(text, personal_data.base_spans(text), model)
+        assert [text[a:b] for kind, a, b in found if kind == "secret"] == [secret]
+
+
 def test_empty_tables(spark, tokenizers):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     ranks = {chr(i): i for i in range(256)}
