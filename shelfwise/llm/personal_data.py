@@ -10,6 +10,7 @@ and generalises to other spellings of them.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -19,11 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrow_text import text_slices
+from shelfwise.sources.catalog import materialize
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 LONGEST = 16
 CONTEXT = 40  # characters read around a digit, @ or secret's name
 
+# Training examples: pieces of windows with each kind of span, and with none.
+EXAMPLES = {**dict.fromkeys(KINDS, 100), "none": 400}
+PIECE, STEP = 600, 300  # characters; every span of up to STEP is whole in a piece
+
 _EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]")
 _EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
@@ -183,13 +189,16 @@ def best_spans(tokens: list, spans: list, scores: np.ndarray) -> list[tuple[int,
     return found[::-1]
 
 
+def _labelled(text: str) -> list[tuple[str, int, int]]:
+    return base_spans(text) + [("secret", *m.span(1)) for m in _SECRET.finditer(text)]
+
+
 def fit(texts: list[str], rounds: int = 8, rate: float = 0.3) -> SpanModel:
     """Maximise the likelihood of rule-labelled spans in windows of text."""
     index: dict[str, int] = {}
     examples = []
     for text in texts:
-        labels = {(a, b): KINDS.index(kind) for kind, a, b in base_spans(text)}
-        labels |= {m.span(1): KINDS.index("secret") for m in _SECRET.finditer(text)}
+        labels = {(a, b): KINDS.index(kind) for kind, a, b in _labelled(text)}
         tokens, spans, features = candidate_spans(text, 0, len(text))
         truth = [labels.get((tokens[a][0], tokens[b - 1][1]), -1) for a, b in spans]
         ids = np.array([[index.setdefault(f, len(index)) for f in span] for span in features], np.int64)
@@ -244,17 +253,38 @@ def find_spans(text: str, base: list[tuple[str, int, int]], model: SpanModel,
     return sorted(base + added, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
-def train(docs: DataFrame, text_col: str = "text", sample: int = 600) -> SpanModel:
-    """Fit the model on about `sample` windows around digits and @, drawn
-    from all texts by hash."""
+def train(docs: DataFrame, text_col: str = "text", examples: dict[str, int] = EXAMPLES) -> SpanModel:
+    """Fit the model on different pieces of windows from all texts: for each
+    kind as many that hold it as `examples` says, and as many without any
+    ("none"), or all if there are fewer. So rare kinds are learned as well as
+    common ones. The pieces are drawn by hash."""
+    return fit(draw_examples(docs, text_col, examples))
+
+
+def draw_examples(docs: DataFrame, text_col: str, examples: dict[str, int]) -> list[str]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            found = {text[a:b][:600] for text in batch["text"].to_pylist() if text for a, b in windows(text)}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["text"])
+        import xxhash
 
-    found = (docs.select(F.col(text_col).alias("text")).mapInArrow(cut, "text string")
-             .orderBy(F.xxhash64("text"), "text").limit(sample))
-    return fit([row[0] for row in found.collect()])
+        drawn: dict[str, set[tuple[int, str]]] = {kind: set() for kind in examples}
+        for batch in text_slices(batches, "text"):
+            pieces = {text[i:min(i + PIECE, b)] for text in batch["text"].to_pylist() if text
+                      for a, b in windows(text) for i in range(a, max(a + 1, b - PIECE + STEP), STEP)}
+            for piece in pieces:
+                place = xxhash.xxh3_64_intdigest(piece) >> 1
+                for kind in {kind for kind, _, _ in _labelled(piece)} or {"none"}:
+                    drawn[kind].add((place, piece))
+            # The first of all texts are among the first of each task.
+            drawn = {kind: set(heapq.nsmallest(examples[kind], found)) for kind, found in drawn.items()}
+        rows = [(kind, *row) for kind, found in drawn.items() for row in found]
+        columns = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string()))],
+                                         ["kind", "place", "text"])
+
+    found = materialize(docs.select(F.col(text_col).alias("text"))
+                        .mapInArrow(cut, "kind string, place long, text string").distinct())
+    drawn = {tuple(row) for kind, wanted in examples.items() for row in
+             found.filter(F.col("kind") == kind).select("place", "text").orderBy("place", "text").limit(wanted).collect()}
+    return [text for _, text in sorted(drawn)]
 
 
 def tag_documents(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -256,6 +256,16 @@ def test_secrets_beside_exact_matches_and_without_digits():
         assert [text[a:b] for kind, a, b in found if kind == "secret"] == [secret]
 
 
+def test_rare_secrets_are_learned(spark):
+    # Made-up texts: one secret among thousands of numbers, and many copies.
+    rng = random.Random(6)
+    plain = [f"{' '.join(rng.choices(['of', 'the', 'year', 'page', 'about'], k=12))} {rng.randint(1, 10 ** 6)}" for _ in range(3000)]
+    secrets = [f'the token = "{rng.randbytes(20).hex()}" is set' for _ in range(3)]
+    rows = spark.createDataFrame([(text,) for text in plain + ["copy 1"] * 3000 + secrets], "text string").repartition(7)
+    drawn = personal_data.draw_examples(rows, "text", personal_data.EXAMPLES)
+    assert set(secrets) < set(drawn) and len(drawn) == len(set(drawn)) == 3 + personal_data.EXAMPLES["none"]
+
+
 def test_empty_tables(spark, tokenizers):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     ranks = {chr(i): i for i in range(256)}
