@@ -25,11 +25,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one whose id
-    names the group. Rows with equal ids are reduced to one."""
-    groups = similar_documents.similar_groups(docs)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """Keep one document of each group of near duplicates: the one with the
+    smallest id, or one without an id if none has any. Only texts decide what
+    is a duplicate; different texts under one id, or under none, all stay."""
+    rows = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")))
+    groups = similar_documents.similar_groups(rows, "row").select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (rows.select("row", "doc_id").join(groups, "row").groupBy("component_id")
+            .agg(F.min(order).alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
