@@ -244,10 +244,9 @@ class Outputs:
         return self.store.read_as("published_hours", f"{HOUR_SCHEMA}, published_at timestamp")
 
     def current_store_hours(self) -> DataFrame:
-        """Published hours, and those that are still open, as they stand."""
-        published = self.published_store_hours().select(*HOUR_COLUMNS)
-        still_open = self._hour_sums(F.lit(True)).join(published, ["store_sk", "window_start"], "left_anti")
-        return published.unionByName(still_open.select(*HOUR_COLUMNS))
+        """The sums of all hours over every event that was on time, also if
+        its file was read after the hour had been published."""
+        return self._hour_sums(F.lit(True)).select(*HOUR_COLUMNS)
 
     def late_events(self) -> DataFrame:
         return self.store.read_as("late_events", (

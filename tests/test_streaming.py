@@ -112,6 +112,20 @@ def _check_published(published, timed, records):
     assert len(rows) == len(got) and got == expected
 
 
+def test_store_hours_of_files_out_of_order(spark, sf0001):
+    """The latest file is read first, so hours are published before most of
+    their events are read."""
+    events = spark.read.parquet(f"{sf0001}/pos_feed.parquet").dropDuplicates(["event_id"])
+    ranked = events.withColumn("_part", F.ntile(3).over(Window.orderBy("received_at", "event_id"))).cache()
+    source = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    for part in (3, 1, 2):
+        ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(source)
+    store = feed.run_feed(spark, source, "unordered", ["store_hours"], max_files_per_trigger=1)
+    outputs = feed.Outputs(store)
+    timed = spark.read.parquet(store.path("fact")).where("transaction_timestamp is not null and store_sk is not null")
+    assert outputs.current_store_hours().agg(F.sum("lines")).first()[0] + outputs.late_events().count() == timed.count()
+
+
 def test_landing_is_exactly_once(spark, inbox):
     folder, _ = inbox
     source = f"{folder}/now"
