@@ -4,7 +4,8 @@ Every element is hashed with all it contains. Spark counts on how many pages
 of its host each such subtree occurs; subtrees that recur on many pages are
 the site's template and are deleted. Elements whose tag, role or class says
 that they are not part of an article (navigation, forms, adverts, comments
-and so on) go as well, even on hosts with too few pages to count.
+and so on) go as well, even on hosts with too few pages to count, unless they
+wrap the article or most of the page.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ MIN_PAGES, MIN_SHARE = 5, 0.05
 # Elements without content of their own.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
-NOISE_TAGS = set("""head script style noscript template nav aside footer form button select textarea input
-    iframe object svg canvas audio video dialog menu""".split())
+HIDDEN_TAGS = set("""head script style noscript template button select textarea input iframe object svg canvas audio
+    video""".split())
+# Elements that hold none unless they wrap the article; forms can also wrap a whole page without one.
+NOISE_TAGS = set("nav aside footer dialog menu form".split())
 NOISE_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
 # Words in a class or id that mark something other than the article.
 NOISE_WORDS = set("""ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu
@@ -49,19 +52,24 @@ BARRIERS = set("article aside div section main table ul ol dl blockquote form bo
 
 
 class Element:
-    __slots__ = ("tag", "noise", "parts", "hash", "size")
+    __slots__ = ("tag", "noise", "marked", "parts", "hash", "size")
 
-    def __init__(self, tag: str, noise: bool):
-        self.tag, self.noise, self.parts = tag, noise, []
+    def __init__(self, tag: str, noise: bool, marked: bool = False):
+        self.tag, self.noise, self.marked, self.parts = tag, noise, marked, []
 
 
-def _is_noise(tag: str, attributes: list, in_article: bool) -> bool:
+def _is_hidden(tag: str, attributes: list) -> bool:
+    return tag in HIDDEN_TAGS or any(
+        name == "hidden" or name == "aria-hidden" and value == "true"
+        or name == "style" and re.search(r"display\s*:\s*none", value or "") for name, value in attributes)
+
+
+def _is_marked(tag: str, attributes: list, in_article: bool) -> bool:
+    """Whether tag, role, class or id speak of something other than the article."""
     if tag in NOISE_TAGS or tag == "header" and not in_article:
         return True
     for name, value in attributes:
-        if name == "hidden" or name == "role" and value in NOISE_ROLES or name == "aria-hidden" and value == "true":
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none", value or ""):
+        if name == "role" and value in NOISE_ROLES:
             return True
         if name in ("class", "id") and value and tag not in ("html", "body"):
             if not NOISE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", value.lower())):
@@ -87,7 +95,7 @@ class TreeBuilder(HTMLParser):
                 elif inner in BARRIERS:
                     break
         in_article = any(e.tag == "article" for e in self.open)
-        element = Element(tag, _is_noise(tag, attributes, in_article))
+        element = Element(tag, _is_hidden(tag, attributes), _is_marked(tag, attributes, in_article))
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -109,6 +117,7 @@ def parse(html: str) -> Element:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    _judge_marked(builder.root)
     return builder.root
 
 
@@ -122,6 +131,50 @@ def _walk(root: Element, noise: bool = False) -> list[Element]:
     return found
 
 
+def _judge_marked(root: Element) -> None:
+    """Make marked elements noise, except those that hold most of the page's
+    text or its article; of these, the inner elements are judged. Text in
+    links counts only if there is no other, so long menus stay noise."""
+    elements = _walk(root)
+    if not any(e.marked for e in elements):
+        return
+    parent = {id(part): e for e in elements for part in e.parts if not isinstance(part, str)}
+    own = {id(e): sum(len("".join(part.split())) for part in e.parts if isinstance(part, str)) for e in elements}
+    in_link: set[int] = set()
+    for e in elements:
+        if e.tag == "a" or id(parent.get(id(e))) in in_link:
+            in_link.add(id(e))
+    if any(size and e not in in_link for e, size in own.items()):
+        own.update(dict.fromkeys(in_link, 0))
+    size = dict(own)
+    for e in reversed(elements[1:]):
+        size[id(parent[id(e)])] += size[id(e)]
+    for e in elements:
+        if 2 * size[id(e)] > size[id(root)] and e.tag not in NOISE_TAGS - {"form"}:
+            e.marked = False
+    while True:
+        clear: set[int] = set()  # no marked element around them, nor themselves marked
+        for e in elements:
+            if not e.marked and (e is root or id(parent[id(e)]) in clear):
+                clear.add(id(e))
+        heads = [e for e in elements if e.tag in ("article", "main")]
+        free = {e.tag for e in heads if id(e) in clear}
+        if "article" in free:
+            break
+        hidden = [e for e in heads if e.tag == "article" and id(parent[id(e)]) in clear]
+        if not hidden and not free:
+            outside = sum(own[e] for e in clear)
+            hidden = [e for e in heads if size[id(e)] > outside]
+        if not hidden:
+            break
+        # The page has no other article than those in marked elements.
+        e = max(hidden, key=lambda e: size[id(e)])
+        while e:
+            e.marked, e = False, parent.get(id(e))
+    for e in elements:
+        e.noise = e.marked
+
+
 def _template_candidates(root: Element) -> list[Element]:
     """Hash all subtrees, and return those that can be template: elements
     other than paragraphs that hold some text, but no article and not more

@@ -226,6 +226,16 @@ def test_html_text(spark):
     assert html_text.main_text("<div>out</div><article><p>in</p></article>", set()) == "in"
 
 
+def test_wrappers_named_like_noise_keep_the_article():
+    article = "<p>A long first paragraph of the article.</p><p>And a second one, as long.</p>"
+    text = "A long first paragraph of the article.\nAnd a second one, as long."
+    rest = "<div class='related'><article>teaser</article></div><div class='ads'>buy</div><nav><a>a very long menu of links</a> </nav>"
+    for page in ["<div class='content no-sidebar'><article>{0}</article>{1}</div>", "<div id='page' class='has-banner'><div>{0}</div>{1}</div>",
+                 "<form action='/'>{1}<div>{0}</div></form>", "<form><main class='no-sidebar'>{0}</main>{1}</form>",
+                 "<main><article class='tag-social'>{0}</article></main>{1}", "<div>{0}</div>{1}"]:
+        assert html_text.main_text(page.format(article, rest), set()) == text, page
+
+
 def test_personal_data(spark):
     # Made-up personal data and secrets.
     rng = random.Random(2)
