@@ -23,7 +23,8 @@ from shelfwise.llm.arrow_text import text_slices
 from shelfwise.llm.url_rules import split_url
 from shelfwise.sources.catalog import materialize
 
-MIN_PAGES, MIN_SHARE = 5, 0.05
+MIN_PAGES = 5
+SURE_PAGES = 20  # for blocks that hold more than half of a page's text
 
 # Elements without content of their own.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -175,14 +176,13 @@ def _judge_marked(root: Element) -> None:
         e.noise = e.marked
 
 
-def _template_candidates(root: Element) -> list[Element]:
+def _hash_subtrees(root: Element) -> list[Element]:
     """Hash all subtrees, and return those that can be template: elements
-    other than paragraphs that hold some text, but no article and not more
-    than half of the page's text."""
+    other than paragraphs that hold some text, but no article."""
     elements = _walk(root, noise=True)
     for element in reversed(elements):
         parts, size = [element.tag], 0
-        for part in element.parts:
+        for part in element.parts if element.tag not in HIDDEN_TAGS else ():
             if isinstance(part, str):
                 parts.append(" ".join(part.split()))
                 size += len(part)
@@ -191,8 +191,7 @@ def _template_candidates(root: Element) -> list[Element]:
                 size += part.size
         element.hash = _digest(parts)
         element.size = math.inf if element.tag in ("article", "main") and not element.noise else size
-    most = root.size if root.size < math.inf else 2 * sum(e.size for e in elements if e.size < math.inf)
-    return [e for e in elements if 0 < 2 * e.size <= most and e.size < math.inf and e.tag not in PARAGRAPHS]
+    return [e for e in elements if 0 < e.size < math.inf and e.tag not in PARAGRAPHS]
 
 
 def _digest(parts: list) -> int:
@@ -202,85 +201,104 @@ def _digest(parts: list) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def template_hashes(html: str) -> set[int]:
-    """Hashes of the subtrees that could be part of the site's template."""
-    return {element.hash for element in _template_candidates(parse(html))}
-
-
-def main_text(html: str, template: set[int]) -> str:
-    """The article's blocks of text, one on each line."""
+def outline(html: str) -> tuple[int, str, list[tuple[int, int, int, bool]]]:
+    """A page's hash, the text of its article, where a line feed ends each
+    block, and the subtrees that can be template: (hash, start, end, minor),
+    the places in that text, and whether it is at most half of the page's."""
     root = parse(html)
-    if template:
-        for element in _template_candidates(root):
-            element.noise |= element.hash in template
+    candidates = set(map(id, _hash_subtrees(root)))
     elements = _walk(root)
     inside = [e for e in elements if e.tag == "article"] or [e for e in elements if e.tag == "main"]
-    blocks, line = [], []
-
-    def end_block():
-        text = " ".join("".join(line).split())
-        if text:
-            blocks.append(text)
-        line.clear()
+    most = root.size if root.size < math.inf else 2 * sum(e.size for e in _walk(root, noise=True) if e.size < math.inf)
+    texts, at, blocks = [], 0, []
 
-    # Parts still to be read, the next one last; None ends a block.
+    # Parts still to be read, the next one last; a tuple ends an element.
     waiting: list = [(root, not inside)]
     chosen = set(map(id, inside))
     while waiting:
         part, wanted = waiting.pop()
-        if part is None:
-            end_block()
-        elif isinstance(part, str):
-            if wanted:
-                line.append(part)
-        elif not part.noise:
+        text = ""
+        if isinstance(part, str):
+            text = re.sub(r"\s+", " ", part)
+        elif isinstance(part, tuple):
+            part, start = part
+            text = "\n" if part.tag in BLOCKS else ""
+            if id(part) in candidates:
+                blocks.append((part.hash, start, at + len(text) * wanted, 2 * part.size <= most))
+        elif part.noise:
+            blocks += [(e.hash, at, at, 2 * e.size <= most) for e in _walk(part, noise=True) if id(e) in candidates]
+        else:
             wanted = wanted or id(part) in chosen
-            if part.tag in BLOCKS:
-                end_block()
-                waiting.append((None, wanted))
-            elif part.tag in ("br", "td", "th"):
-                line.append(" ")
+            waiting.append(((part, at), wanted))
             waiting += [(inner, wanted) for inner in reversed(part.parts)]
-    end_block()
-    return "\n".join(blocks)
+            text = "\n" if part.tag in BLOCKS else " " if part.tag in ("br", "td", "th") else ""
+        if wanted and text:
+            texts.append(text)
+            at += len(text)
+    return root.hash, "".join(texts), blocks
+
+
+def cut_template(text: str, blocks: list[tuple[int, int, int]], template: set[int]) -> str:
+    """An outline's blocks of text, one on each line, without template."""
+    left, at = [], 0
+    for start, end in sorted((start, end) for value, start, end in blocks if value in template):
+        left.append(text[at:max(at, start)])
+        at = max(at, end)
+    lines = (" ".join(line.split()) for line in "".join([*left, text[at:]]).split("\n"))
+    return "\n".join(line for line in lines if line)
+
+
+def main_text(html: str, template: set[int]) -> str:
+    """The article's blocks of text, one on each line."""
+    _, text, blocks = outline(html)
+    return cut_template(text, [block[:3] for block in blocks], template)
 
 
 def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+                  min_pages: int = MIN_PAGES, sure_pages: int = SURE_PAGES) -> DataFrame:
     """(id, url, text, n_chars): the main text of every page, whole.
 
-    A subtree is template if it occurs on at least min_pages pages of its
-    host and min_share of them; so a host's template is at most 1 / min_share
-    times a page's elements. Pages without a host in their URL count as one
-    host. Paragraphs, and whatever holds more than half of a page's text, are
-    never taken for template. White space inside a block becomes one space.
-    Null, empty or text-free HTML gives an empty text. Ids and URLs are
-    carried along as they are.
+    A subtree is template if it occurs on at least min_pages different pages
+    of its host, however many the host has, and holds at most half of their
+    text. It is then deleted from all of them. Where it holds more than half
+    it could be an article that overviews repeat, so it goes only if it is on
+    sure_pages others. Pages without a host in their URL count as one host.
+    Paragraphs are never taken for template. White space inside a block
+    becomes one space. Null, empty or text-free HTML gives an empty text. Ids
+    and URLs are carried along as they are.
     """
     host, _ = split_url(F.col(url_col))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"),
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.xxhash64(host).alias("host"),
                         F.col(html_col).alias("html"))
+    kind = pages.schema[id_col].dataType.simpleString()
+    block = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("minor", pa.bool_())])
 
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "html"):
-            hashes = [list(template_hashes(html or "")) for html in batch["html"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(hashes, pa.list_(pa.int64()))], ["host", "hashes"])
-
-    found = rows.select("host", "html").mapInArrow(subtrees, "host string, hashes array<long>")
-    counts = found.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count()
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = (counts.filter(F.col("count") >= min_pages).join(sizes, "host")
-                 .filter(F.col("count") >= min_share * F.col("pages")))
-    templates = materialize(recurring.groupBy("host").agg(F.collect_list("hash").alias("template")))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            texts = [main_text(html or "", set(template or ())) for html, template in
-                     zip(batch["html"].to_pylist(), batch["template"].to_pylist())]
+            trees, texts, blocks = zip(*(outline(html or "") for html in batch["html"].to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["url"], pa.array(texts), pa.array([len(t) for t in texts], pa.int64())],
+                [batch["id"], batch["url"], batch["host"], pa.array(trees, pa.int64()), pa.array(texts, pa.string()),
+                 pa.array(blocks, pa.list_(block))], ["id", "url", "host", "tree", "text", "blocks"])
+
+    outlines = materialize(rows.mapInArrow(
+        read, f"id {kind}, url string, host long, tree long, text string, "
+              "blocks array<struct<hash: long, start: int, end: int, minor: boolean>>")
+        .withColumn("page", F.xxhash64("host", "tree")))
+    # Copies of a page count once.
+    subtrees = (outlines.select("host", "page", F.expr("array_distinct(transform(blocks, b -> struct(b.hash, b.minor)))").alias("found"))
+                .dropDuplicates(["page"]).select("host", "page", F.inline("found")))
+    recurring = (subtrees.filter("minor").groupBy("host", "hash").agg(F.count("*").alias("others"))
+                 .filter(F.col("others") >= min_pages))
+    templates = (subtrees.join(recurring, ["host", "hash"]).filter(F.col("minor") | (F.col("others") >= sure_pages))
+                 .groupBy("page").agg(F.collect_list("hash").alias("template")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            texts = [cut_template(text, [(b["hash"], b["start"], b["end"]) for b in blocks] if template else [], set(template or ()))
+                     for text, blocks, template in zip(*(batch[c].to_pylist() for c in ("text", "blocks", "template")))]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 ["id", "url", "text", "n_chars"])
 
-    kind = pages.schema[id_col].dataType.simpleString()
-    return (rows.join(templates, "host", "left").select("id", "url", "html", "template")
-            .mapInArrow(extract, f"id {kind}, url string, text string, n_chars long").withColumnRenamed("id", id_col))
+    return (outlines.join(templates, "page", "left").select("id", "url", "text", "blocks", "template")
+            .mapInArrow(cut, f"id {kind}, url string, text string, n_chars long").withColumnRenamed("id", id_col))

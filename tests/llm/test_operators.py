@@ -236,6 +236,23 @@ def test_wrappers_named_like_noise_keep_the_article():
         assert html_text.main_text(page.format(article, rest), set()) == text, page
 
 
+def test_template_does_not_depend_on_the_size_of_the_host(spark):
+    # Invented pages: a notice on 30 of 1000 pages, some of them very short,
+    # and an article that five overviews repeat in full.
+    notice = "<div><span>This notice is on some pages of the site</span></div>"
+    post = "<div><p>A post that is shown whole on several overviews.</p></div>"
+    pages = {i: f"<div><p>Page {i} has a text of its own that is longer than the notice on it.</p></div>" for i in range(1000)}
+    texts = {i: html[8:-10] for i, html in pages.items()}
+    pages |= {i: notice + pages[i] for i in range(25)} | {i: f"{notice}<p>Short {i}</p>" for i in range(25, 30)}
+    texts |= {i: f"Short {i}" for i in range(25, 30)}
+    pages |= {i: f"{post}<p>{f'Overview {i} ' * 20}</p>" for i in range(1000, 1005)} | {1005: post}
+    rows = [(i, f"http://site.org/{i}", html) for i, html in pages.items()]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: found[i] for i in range(1000)} == texts
+    assert found[1005] == "A post that is shown whole on several overviews."
+
+
 def test_personal_data(spark):
     # Made-up personal data and secrets.
     rng = random.Random(2)
