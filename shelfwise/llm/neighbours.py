@@ -9,6 +9,8 @@ have been met; those are compared exactly.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,6 +20,7 @@ TREES, DEPTH = 100, 24
 SHARE = 0.55
 LEAST = 100  # vectors met for each neighbour asked for, at least
 BLOCK, QUERY_BLOCK = 20_000, 5_000
+BAND = 1.05  # longest to shortest vector of a block
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -26,8 +29,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
 
     is_query is a condition that marks the query rows; candidates are all rows
     but the query's own. Returns (query_id, rank, id, score), rank from 1,
-    equal scores by smaller id. Vectors are dealt out in blocks with a forest
-    each; in every block a query meets at least LEAST * k vectors and `share`
+    equal scores by smaller id. Vectors are dealt out in blocks of nearly
+    equal length with a forest each, since prefixes tell large inner products
+    apart only among those; in every block a query meets at least LEAST * k vectors and `share`
     times the block's number more, repeats among the trees included. The
     higher the share, the higher the recall.
 
@@ -40,16 +44,23 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
     rows = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
                            F.coalesce(is_query, F.lit(False)).alias("query"))
             .filter("id is not null").filter(F.coalesce(usable, F.lit(False))).withColumn("dims", F.size("v")))
-    total, queries = rows.agg(F.count("*"), F.count_if("query")).first()
-    blocks, query_blocks = max(1, -(-total // BLOCK)), max(1, -(-queries // QUERY_BLOCK))
-
-    def dealt(part: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
-        return (part.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).drop("query"))
-
-    keys = ["dims", "block", "query_block"]
-    index = dealt(rows, "block", blocks, "query_block", query_blocks)
-    asked = dealt(rows.filter("query"), "query_block", query_blocks, "block", blocks)
+    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
+    length = F.log(F.greatest(F.least(square, F.lit(1e300)), F.lit(1e-300))) / 2
+    rows = rows.withColumn("band", F.round(length / math.log(BAND)).cast("int"))
+    counts = rows.groupBy("dims", "band").agg(F.count("*"), F.count_if("query")).collect()
+    sizes = vectors.sparkSession.createDataFrame([(dims, band, -(-total // BLOCK)) for dims, band, total, _ in counts],
+                                                 "dims int, band int, blocks int")
+    query_blocks = max(1, -(-sum(row[3] for row in counts) // QUERY_BLOCK))
+
+    keys = ["dims", "band", "block", "query_block"]
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
+    index = (rows.join(F.broadcast(sizes), ["dims", "band"])
+             .select("id", "v", "dims", "band", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
+                     numbers.alias("query_block")))
+    every = sizes.select("dims", "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    asked = (rows.filter("query").drop("band").join(F.broadcast(every), "dims")
+             .withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
+             .select("id", "v", *keys).toDF("id", "v", *keys))  # columns of its own beside the index's
     found = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(
         _search(k, share), "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,6 +202,22 @@ def test_nearest_equals_brute_force(spark):
     assert len(got) == 100 and hits >= 95
 
 
+def test_nearest_among_vectors_of_mixed_length(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.standard_normal((neighbours.BLOCK, 64))
+    vectors *= (rng.lognormal(0, 0.5, len(vectors)) / np.linalg.norm(vectors, axis=1))[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})).repartition(4).cache()
+    found = {}
+    for row in neighbours.nearest(table, F.col("vec_id") % 400 == 0).collect():
+        found.setdefault(row["query_id"], set()).add(row["vec_id"])
+    hits = 0
+    for query in range(0, len(vectors), 400):
+        products = vectors @ vectors[query]
+        products[query] = -np.inf
+        hits += len(found[query] & set(np.argsort(-products)[:20].tolist()))
+    assert hits >= 0.95 * 20 * len(found) and len(found) == 50
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("b.org", "/x", "block"), ("b.org", "/xy", "allow"),
                                    ("b.org", None, "block"), (None, "/", "block"), ("", "/", "block")],
