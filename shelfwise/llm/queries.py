@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, fingerprints, html_text, language, neighbours, packing, personal_data, repeats, similar_documents, url_rules
+from shelfwise.llm import (byte_pairs, fingerprints, html_text, infilling, language, neighbours, packing, personal_data,
+                           quality_rules, repeats, similar_documents, url_rules)
+from shelfwise.sources.catalog import materialize
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
               for kind in personal_data.KINDS[:4]]
     return tagged.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle lines moved to the end, and the text
+    made from that again, as digests."""
+    moved = infilling.move_middles(_documents(spark, data_dir))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and verdict of the quality rules on every document, judged
+    together with its source."""
+    measured = materialize(quality_rules.measure_texts(_documents(spark, data_dir), keep=("doc_id", "source")))
+    return quality_rules.judge_texts(measured, "source").drop("source", "n_lines")
