@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-WINDOW = 8  # words
+WINDOW = 8  # words, a power of 2
 
 # A text that fails one of these goes.
 TEXT_RULES = {
@@ -49,24 +49,32 @@ def measure_texts(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
     A null text has none of these. Columns named like a measure can't be kept.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    bare = F.translate(text, SPACE, "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACE, "") != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(SPACE)) != "")
     line_counts = _with(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("different")))
-    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    word_counts = _with(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: F.struct(
-        F.size(hashes).alias("all"), _repeated_words(hashes).alias("repeated")))
-    measured = docs.select(*keep, F.length(bare).alias("word_chars"),
-                           (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),
+    # Cut at each single space, the parts tell how many spaces there are too.
+    word_counts = _with(F.split(text, f"[{SPACE}]"), lambda parts: _with(
+        F.transform(F.array_remove(parts, ""), lambda word: F.xxhash64(word)), lambda hashes: F.struct(
+            F.size(hashes).alias("all"), (F.size(parts) - 1).alias("spaces"), _repeated_words(hashes).alias("repeated"))))
+    measured = docs.select(*keep, F.length(text).alias("_chars"), F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
                            line_counts.alias("_lines"), word_counts.alias("_words"))
-    columns = {"n_words": "_words.all", "word_chars": "word_chars", "n_symbols": "n_symbols", "n_lines": "_lines.all",
+    columns = {"n_words": "_words.all", "word_chars": F.col("_chars") - F.col("_words.spaces"), "n_symbols": "n_symbols", "n_lines": "_lines.all",
                "n_dup_lines": F.col("_lines.all") - F.col("_lines.different"), "n_repeat_words": "_words.repeated"}
     return measured.select(*keep, *((F.col(c) if isinstance(c, str) else c).cast("long").alias(name) for name, c in columns.items()))
 
 
+def _joined_with(distance: int):
+    """Hashes of each element with the one that far behind it."""
+    return lambda found: F.transform(found, lambda own, at: F.xxhash64(own, F.get(found, at + distance)))
+
+
 def _repeated_words(hashes: Column) -> Column:
     """How many places of an array lie in windows that occur twice or more."""
-    starts = F.when(F.size(hashes) >= WINDOW, F.sequence(F.lit(1), F.size(hashes) - WINDOW + 1)).otherwise(F.array().cast("array<int>"))
-    windows = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, WINDOW)))
+    # Hashes of 1, 2, 4 and then 8 neighbours; the last ones lack some.
+    windows, width = hashes, 1
+    while width < WINDOW:
+        windows = _with(windows, _joined_with(width))
+        width *= 2
+    windows = F.slice(windows, F.lit(1), F.greatest(F.size(hashes) - WINDOW + 1, F.lit(0)))
 
     def covered(windows: Column) -> Column:
         in_order = F.sort_array(F.transform(windows, lambda x, at: F.struct(x.alias("x"), at.alias("at"))))
