@@ -270,28 +270,18 @@ RAW_TABLE = "transactions_raw"
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text export with normalised headers and NA tokens as NULL."""
-    text = spread_input(spark.read.parquet(f"{data_dir}/pos_export.parquet"))
+    text = spread_input(files.scan_upload(spark, f"{data_dir}/pos_export.parquet"))
     return files.read_export_text(text.select(*[F.col(c).cast("string") for c in text.columns]))
 
 
-def _load_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
-    files.validate_identifier(RAW_SCHEMA, "schema")
-    files.validate_identifier(RAW_TABLE, "table")
-    bulk = files.normalize_headers(read_raw(spark, data_dir))
-    stored, _ = refresh.ingest_table(spark, bulk, RAW_SCHEMA, RAW_TABLE)
-    return stored
-
-
 def ingest_bulk_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_bulk(spark, data_dir)
+    refresh.ingest(spark, f"{data_dir}/transactions_raw.parquet", RAW_SCHEMA, RAW_TABLE)
+    return Warehouse(spark, RAW_SCHEMA).table(RAW_TABLE)
 
 
 def ingest_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    files.validate_identifier(RAW_SCHEMA, "schema")
-    files.validate_identifier(RAW_TABLE, "table")
-    typed = files.infer_text_types(read_export(spark, data_dir))
-    stored, _ = refresh.ingest_table(spark, typed, RAW_SCHEMA, RAW_TABLE)
-    return stored
+    refresh.ingest_table(files.infer_text_types(read_export(spark, data_dir)), RAW_SCHEMA, RAW_TABLE)
+    return Warehouse(spark, RAW_SCHEMA).table(RAW_TABLE)
 
 
 def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +290,7 @@ def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
-    _load_bulk(spark, data_dir)
+    ingest_bulk_file(spark, data_dir)
     raw_db = Warehouse(spark, RAW_SCHEMA)
     export = read_export(spark, data_dir)
     raw_db.save_table(batches.quarantine_export_rows(export), f"{RAW_TABLE}_quarantine")
@@ -324,7 +314,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    _load_bulk(spark, data_dir)
+    ingest_bulk_file(spark, data_dir)
     export = read_export(spark, data_dir)
     return refresh.incremental_refresh(Warehouse(spark, RAW_SCHEMA), RAW_TABLE, export,
                                        _warehouse(spark), AS_OF_AFTER_EXPORT)

@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,8 +88,11 @@ def activity_scores(fact: DataFrame, dates: list[dt.date], known_until: dt.date,
             found = now.withColumn("p_active", F.lit(0.5))
         else:
             model = Pipeline(stages=[VectorAssembler(inputCols=HABITS, outputCol="features"),
-                                     LogisticRegression(regParam=1e-3)]).fit(past)
-            found = model.transform(now).withColumn("p_active", vector_to_array("probability")[1])
+                                     LogisticRegression(regParam=1e-3)]).fit(past).stages[-1]
+            # As a column expression, scoring sends no part of the model to the tasks.
+            log_odds = reduce(lambda total, term: total + term, [
+                F.lit(float(weight)) * F.col(habit) for weight, habit in zip(model.coefficients, HABITS)], F.lit(float(model.intercept)))
+            found = now.withColumn("p_active", 1 / (1 + F.exp(-log_odds)))
         over = date + dt.timedelta(period) <= known_until
         scored.append(found.select(F.lit(date).alias("score_date"), "customer_sk", "p_active",
                                    (F.col("active") if over else F.lit(None).cast("boolean")).alias("was_active")))

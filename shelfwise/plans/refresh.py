@@ -13,6 +13,7 @@ stop part-way, leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -21,8 +22,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import batches, marts, staging, star
-from shelfwise.sources.files import scan_file, validate_identifier
-from shelfwise.sources.catalog import Warehouse, materialize
+from shelfwise.sources.catalog import Warehouse, materialize, validate_identifier
+from shelfwise.sources.files import scan_file, spread_input
+
+logger = logging.getLogger(__name__)
 
 VIEWS = ["stg_sales", "clean_sales", "clean_stores", "multi_item_transactions"]
 TABLES = ["dim_customers", "dim_products", "fact_sales", "sales_kpis", "customer_segments",
@@ -112,12 +115,12 @@ def ingest(spark: SparkSession, path: str, schema: str, table: str) -> int:
     missing file."""
     validate_identifier(schema, "schema")
     validate_identifier(table, "table")
-    return ingest_table(spark, scan_file(spark, path), schema, table)[1]
+    return ingest_table(spread_input(scan_file(spark, path)), schema, table)
 
 
-def ingest_table(spark: SparkSession, df: DataFrame, schema: str, table: str) -> tuple[DataFrame, int]:
-    """Replace table schema.table with df (creating the schema if absent) and
-    report the stored row count."""
-    target = Warehouse(spark, schema)
-    stored = target.save_table(df, table)
-    return stored, stored.count()
+def ingest_table(df: DataFrame, schema: str, table: str) -> int:
+    """Replace table schema.table with df (creating the schema if absent),
+    and log and return the stored row count."""
+    _, rows = Warehouse(df.sparkSession, schema).save_table_counted(df, table)
+    logger.info("stored %d rows in %s.%s", rows, schema, table)
+    return rows

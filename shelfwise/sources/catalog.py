@@ -5,11 +5,15 @@ Tables are stored as Parquet under the session's warehouse directory (or a
 location given by the caller) and registered in the catalog. A full refresh
 replaces a table by writing a new version folder and re-pointing the
 catalog, so a rerun yields the same contents and readers of the previous
-version are not disturbed.
+version are not disturbed. A few earlier versions stay for them.
+
+Only what this process has written is ever removed: old versions of tables
+when newer ones replace them, and intermediate results when it ends.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -17,7 +21,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.sources.files import validate_identifier
+KEPT_VERSIONS = 3  # of a table, the current one included
+
+# Version folders written by this process, by table folder, oldest first.
+_written: dict[str, list[str]] = {}
+
+_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+
+def validate_identifier(name: str, what: str) -> str:
+    if not isinstance(name, str) or not _IDENTIFIER.fullmatch(name):
+        raise ValueError(f"invalid {what} name: {name!r}")
+    return name
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -38,16 +53,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute df once, store it as Parquet in a new folder under the shared
-    checkpoint folder and return it read back. This cuts the lineage (it can
+    checkpoint folder and return it read back (by another session, if given). This cuts the lineage (it can
     then replace a table it was read from, and a lost executor re-reads
     files instead of recomputing), and readers get column pruning. An RDD
-    checkpoint would compute df twice unless it were also cached."""
+    checkpoint would compute df twice unless it were also cached. The folder
+    is removed when the session's process ends."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    remove_at_exit(spark, path)
+    return (reader or spark).read.parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The path as Hadoop's class, and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written when the process ends."""
+    folder, files = _file_system(spark, path)
+    files.deleteOnExit(folder)
 
 
 class Warehouse:
@@ -76,24 +105,49 @@ class Warehouse:
         back from storage.
 
         Each replacement writes a new version folder and then points the
-        catalog table at it, so a reader that already holds the previous
-        version keeps a consistent snapshot, and a failed write leaves the
-        previous version in place. Older version folders are left for a
-        retention job to remove."""
+        catalog table at it, so a reader that already holds an earlier version
+        keeps a consistent snapshot, and a failed write leaves the earlier
+        version in place. With unchanged columns, readers find the table at
+        any moment. Of the versions that this process has written, the last
+        KEPT_VERSIONS stay."""
         self.ensure_namespace()
         version = f"{self.table_path(name)}/v={time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
         df.write.partitionBy(*partition_by or []).parquet(version)
-        # Only now is the catalog touched, and no more than its entry.
-        columns = StructType([f for f in df.schema if f.name not in (partition_by or [])]
-                             + [df.schema[c] for c in partition_by or []]).toDDL()
-        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) " if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {parts}LOCATION '{version}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(self.qualified(name))
+        self._point_at(name, df.schema, partition_by or [], version)
+        written = _written.setdefault(self.table_path(name), [])
+        written.append(version)
+        while len(written) > KEPT_VERSIONS:
+            folder, files = _file_system(self.spark, written.pop(0))
+            files.delete(folder, True)
         return self.spark.table(self.qualified(name))
 
+    def _point_at(self, name: str, schema: StructType, partition_by: list[str], version: str) -> None:
+        """Let the catalog's table `name` read the files of a version."""
+        table = self.qualified(name)
+        fields = [f for f in schema if f.name not in partition_by] + [schema[c] for c in partition_by]
+        columns = [(f.name, f.dataType.simpleString(), f.name in partition_by) for f in fields]
+        if self.has_table(name):
+            if [(c.name, c.dataType, c.isPartition) for c in self.spark.catalog.listColumns(table)] == columns:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+                self.spark.catalog.refreshTable(table)
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        # Partitions are found by their folders, so that a new location brings its own.
+        setting = "spark.sql.hive.manageFilesourcePartitions"
+        managed = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "false")
+        try:
+            parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) " if partition_by else ""
+            self.spark.sql(f"CREATE TABLE {table} ({StructType(fields).toDDL()}) USING parquet {parts}LOCATION '{version}'")
+        finally:
+            self.spark.conf.set(setting, managed)
+
+    def versions(self, name: str) -> list[str]:
+        """The stored version folders of a table, oldest first. Those of
+        earlier processes stay until their owner removes them."""
+        folder, files = _file_system(self.spark, self.table_path(name))
+        return sorted(str(f.getPath()) for f in files.listStatus(folder) if f.getPath().getName().startswith("v="))
+
     def save_table_counted(self, df: DataFrame, name: str,
                            partition_by: list[str] | None = None) -> tuple[DataFrame, int]:
         """save_table that also reports the rows written, counted while
@@ -110,7 +164,7 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def has_table(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))

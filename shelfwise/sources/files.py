@@ -1,8 +1,9 @@
 """File sources: read a CSV or Parquet upload as a raw table.
 
-CSV files are read as text, NA tokens become NULL, and then each column takes
-the narrowest type that holds all its values (bigint, double, boolean,
-string), decided by one distributed aggregate over try_cast results.
+CSV files are read as text by all tasks at once (see csv_records), NA tokens
+become NULL, and then each column takes the narrowest type that holds all its
+values (bigint, double, boolean, string), decided by one distributed
+aggregate over try_cast results.
 """
 
 from __future__ import annotations
@@ -14,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from shelfwise.sources.catalog import validate_identifier
+from shelfwise.sources.csv_records import read_csv
+
 # Values read as missing in text exports (the usual CSV NA spellings).
 NA_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _NON_ALNUM_RUN = re.compile(r"[^a-z0-9]+")
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _NUMBER_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_BOOLEAN_TEXT = r"\A(True|False)\z"
 _FORMATS = {".csv": "csv", ".parquet": "parquet"}
 
 
@@ -48,12 +50,6 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def validate_identifier(name: str, what: str) -> str:
-    if not isinstance(name, str) or not _IDENTIFIER.fullmatch(name):
-        raise ValueError(f"invalid {what} name: {name!r}")
-    return name
-
-
 def file_format(path: str) -> str:
     """'csv' or 'parquet' from the path's (case-sensitive) suffix."""
     _, ext = os.path.splitext(path.rstrip("/"))
@@ -79,25 +75,22 @@ def infer_text_types(df: DataFrame) -> DataFrame:
     or exponent notation), boolean (True/False), else string. Whole numbers
     beyond bigint, such as long ids, would lose digits as doubles and keep a
     column text. One aggregate job decides all columns at once."""
-    checks = []
-    for i, c in enumerate(df.columns):
+    whole, number, flag, text = 1, 2, 4, 8
+    kinds = []
+    for c in df.columns:
         v = F.col(c)
-        present, whole = v.isNotNull(), v.rlike(_INTEGER_TEXT)
-        checks += [
-            F.count_if(present & (~whole | v.try_cast("bigint").isNull())).alias(f"int_{i}"),
-            F.count_if(present & (~v.rlike(_NUMBER_TEXT) | v.try_cast("double").isNull()
-                                  | (whole & v.try_cast("bigint").isNull()))).alias(f"dbl_{i}"),
-            F.count_if(present & ~v.rlike(_BOOLEAN_TEXT)).alias(f"bool_{i}"),
-        ]
-    failures = df.agg(*checks).first().asDict()
+        kind = (F.when(v.isNull(), 0)
+                .when(v.rlike(_INTEGER_TEXT), F.when(v.try_cast("bigint").isNotNull(), whole).otherwise(text))
+                .when(v.rlike(_NUMBER_TEXT), number).when(v.isin("True", "False"), flag).otherwise(text))
+        kinds.append(F.bit_or(kind))
     out = []
-    for i, c in enumerate(df.columns):
-        v = F.col(c)
-        if failures[f"int_{i}"] == 0:
+    for c, found in zip(df.columns, df.agg(*kinds).first()):
+        v, found = F.col(c), found or 0
+        if found | whole == whole:
             out.append(v.try_cast("bigint").alias(c))
-        elif failures[f"dbl_{i}"] == 0:
+        elif found | whole | number == whole | number:
             out.append(v.try_cast("double").alias(c))
-        elif failures[f"bool_{i}"] == 0:
+        elif found == flag:
             out.append((v == F.lit("True")).alias(c))
         else:
             out.append(v.alias(c))
@@ -110,35 +103,25 @@ def read_export_text(df: DataFrame) -> DataFrame:
     return null_na_tokens(normalize_headers(df))
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a CSV with a header row. Quoted fields may hold newlines and
-    doubled quotes. Values are read as text first."""
-    df = (spark.read.option("header", True).option("multiLine", multi_line)
-          .option("escape", '"').option("inferSchema", False)
-          .option("nullValue", None).option("emptyValue", "")
-          .csv(path))
-    return df
-
-
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def scan_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a .csv or .parquet upload with normalised headers (CSV values
-    typed after NA tokens are nulled). Fails on another suffix or a missing
-    path."""
-    fmt = file_format(path)
+def scan_upload(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of a .csv file (as text) or a .parquet file as they are.
+    Fails on another suffix or a missing path."""
+    read = {"csv": lambda: read_csv(spark, path), "parquet": lambda: spark.read.parquet(path)}[file_format(path)]
     try:
-        if fmt == "parquet":
-            return normalize_headers(scan_parquet(spark, path))
-        df = scan_csv(spark, path)
-        df.schema  # resolves the path now
+        return read()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise FileNotFoundError(path) from exc
         raise
-    return infer_text_types(read_export_text(df))
+
+
+def scan_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a .csv or .parquet upload with normalised headers; CSV values are
+    typed after NA tokens are nulled."""
+    columns = scan_upload(spark, path)
+    if file_format(path) == "parquet":
+        return normalize_headers(columns)
+    return infer_text_types(read_export_text(columns))
 
 
 def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

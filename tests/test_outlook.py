@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shelfwise.operators import history, outlook
+from shelfwise.sources.catalog import Warehouse
 
 DAY = dt.date(2024, 9, 1)
 
@@ -58,6 +59,13 @@ def test_activity_scores_ignore_later_lines(spark):
     assert all(abs(r.p_active - scores[r.customer_sk][0]) < 1e-9 and r.was_active is None for r in before.collect())
 
 
+def test_activity_is_scored_after_an_observed_write(spark):
+    Warehouse(spark, "observed").save_table_counted(spark.range(5), "numbers")
+    fact = spark.createDataFrame([(f"c{i}", DAY + dt.timedelta(-d)) for i in range(9) for d in (5 + 20 * i, 50 * i, 200)],
+                                 "customer_sk string, sale_date date")
+    assert all(0 <= r.p_active <= 1 for r in outlook.activity_scores(fact, [DAY], DAY).collect())
+
+
 def test_segment_history(spark):
     def assigned(*rows):
         return spark.createDataFrame(rows, "customer_sk string, customer_id long, customer_segment string, is_active boolean")

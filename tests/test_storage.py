@@ -4,6 +4,8 @@ replacement."""
 from __future__ import annotations
 
 import tempfile
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from shelfwise.operators import approx
 from shelfwise.operators.tiles import global_ntile
 from shelfwise.plans.refresh import ingest
 from shelfwise.sources import files
-from shelfwise.sources.catalog import Warehouse
+from shelfwise.sources.catalog import KEPT_VERSIONS, Warehouse
 
 
 def test_tiles_have_equal_counts_when_bounds_are_sampled(spark):
@@ -59,6 +61,32 @@ def test_failed_replacement_keeps_the_table(spark):
     assert parted.where("part = 1").count() == 2 and parted.columns == ["id", "part"]
 
 
+def test_replacements_leave_no_gap_and_few_versions(spark):
+    warehouse = Warehouse(spark, "versions")
+    first = warehouse.save_table(spark.range(2), "numbers")
+    held = warehouse.save_table(spark.range(3), "numbers")
+    done = threading.Event()
+    seen: list[int] = []
+
+    def read():
+        while not done.is_set():
+            seen.append(warehouse.table("numbers").count())
+
+    with ThreadPoolExecutor(1) as pool:
+        reader = pool.submit(read)
+        for n in (4, 5):
+            warehouse.save_table(spark.range(n), "numbers")
+        done.set()
+        reader.result()
+    assert set(seen) <= {3, 4, 5} and held.count() == 3
+    for n in range(10):
+        warehouse.save_table(spark.range(n).withColumn("part", F.col("id") % 2), "parted", ["part"])
+        assert warehouse.table("parted").where("part = 1").count() == n // 2
+    assert len(warehouse.versions("parted")) == len(warehouse.versions("numbers")) == KEPT_VERSIONS
+    with pytest.raises(Exception):
+        first.count()
+
+
 def test_approximate_reports_are_close(spark):
     lines = spark.range(60_000).select(
         F.concat(F.lit("s"), F.col("id") % 2).alias("store_sk"), (F.col("id") % 9000).cast("string").alias("customer_sk"),
