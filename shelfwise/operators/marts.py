@@ -144,12 +144,20 @@ def sales_kpis(fact: DataFrame, as_of: dt.datetime, weight: str | None = None) -
 # Customer segments
 
 
+def customer_spend(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Spend and lines per customer and category, and per further columns."""
+    return (fact.where(F.col("customer_sk").isNotNull() & F.col("product_category").isNotNull())
+            .groupBy(*by, "customer_sk", "product_category")
+            .agg(_sum_money("total_amount").alias("spend"), F.count(F.lit(1)).alias("lines")))
+
+
 def customer_category_share(fact: DataFrame) -> DataFrame:
     """Each customer's spend, lines and share of wallet per category; lines
     without a customer or category are left out."""
-    spend = (fact.where(F.col("customer_sk").isNotNull() & F.col("product_category").isNotNull())
-             .groupBy("customer_sk", "product_category")
-             .agg(_sum_money("total_amount").alias("spend"), F.count(F.lit(1)).alias("lines")))
+    return share_of_wallet(customer_spend(fact))
+
+
+def share_of_wallet(spend: DataFrame) -> DataFrame:
     total = F.sum("spend").over(Window.partitionBy("customer_sk")).cast(MONEY_TOTAL)
     with_total = spend.withColumn("customer_total", total)
     return with_total.select(
@@ -178,7 +186,11 @@ def customer_segments(fact: DataFrame, as_of: dt.datetime) -> DataFrame:
     revenue of their top category, mean share of wallet and mean lines, and
     a tier that is ' High-Value Category' when the segment's revenue is
     strictly above the mean over segments."""
-    top = customer_top_category(customer_category_share(fact))
+    return segments_from_share(customer_category_share(fact), as_of)
+
+
+def segments_from_share(share: DataFrame, as_of: dt.datetime) -> DataFrame:
+    top = customer_top_category(share)
     seg = top.groupBy(F.col("top_category").alias("segment_label")).agg(
         F.count(F.lit(1)).alias("customers_count"),
         _sum_money("top_category_spend").alias("total_revenue"),
@@ -211,7 +223,12 @@ def product_sales(fact: DataFrame) -> DataFrame:
     discount. The fact lines of one product key are exactly the cleaned
     lines the product dimension aggregates, so the dimension's attributes
     are computed here in the same pass instead of joined."""
-    per_customer = fact.groupBy("product_sk", "customer_sk").agg(
+    return products_from_customers(product_customers(fact))
+
+
+def product_customers(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Sums per product and customer, and per further columns."""
+    return fact.groupBy(*by, "product_sk", "customer_sk").agg(
         F.sum("quantity").alias("_units"),
         F.sum("total_amount").alias("_rev"),
         F.max("sale_date").alias("_last"),
@@ -220,6 +237,9 @@ def product_sales(fact: DataFrame) -> DataFrame:
         F.sum("discount_percent").alias("_disc"),
         F.count("discount_percent").alias("_disc_n"),
     )
+
+
+def products_from_customers(per_customer: DataFrame) -> DataFrame:
     per_product = per_customer.groupBy("product_sk").agg(
         F.count("customer_sk").alias("distinct_customers"),
         F.sum("_units").cast("long").alias("total_quantity_sold"),
@@ -266,7 +286,11 @@ def sku_quartiles(fact: DataFrame, tiles: int = 4) -> DataFrame:
 def slow_skus(fact: DataFrame, as_of: dt.datetime, tiles: int = 4) -> DataFrame:
     """Every product with its sales summary and a slow-mover flag: in the
     bottom tile by both units sold and revenue."""
-    q = with_quartiles(product_sales(fact), tiles)
+    return slow_movers(product_sales(fact), as_of, tiles)
+
+
+def slow_movers(products: DataFrame, as_of: dt.datetime, tiles: int = 4) -> DataFrame:
+    q = with_quartiles(products, tiles)
     return q.select(
         "product_sk", "product_category", "unit_price", "avg_discount_percent",
         "distinct_customers", "total_quantity_sold", "total_revenue", "last_sold_date",
@@ -294,9 +318,10 @@ def basket_sizes(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_products"))
 
 
-def pair_counts(items: DataFrame) -> DataFrame:
+def pair_counts(items: DataFrame, by: tuple[Column, ...] = ()) -> DataFrame:
     """Ordered pairs of different products sharing a basket: the sum over
-    baskets of lines(a) * lines(b), and the latest basket date.
+    baskets of lines(a) * lines(b), and the latest basket date. `by` are
+    further columns to count by, made from sale_date.
 
     Written as a self-join on the basket key so that a very large basket is
     split across tasks by adaptive skew-join handling, rather than collected
@@ -308,7 +333,7 @@ def pair_counts(items: DataFrame) -> DataFrame:
                      F.col("n").alias("n_b"))
     pairs = a.join(b, on=["customer_sk", "sale_date"], how="inner").where(
         F.col("product_a") != F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(
+    return pairs.groupBy(*by, "product_a", "product_b").agg(
         F.sum(F.col("n_a") * F.col("n_b")).cast("long").alias("cooccurrence_count"),
         F.max("sale_date").alias("last_seen_date"))
 
@@ -375,11 +400,12 @@ def customer_basket_profile(fact: DataFrame) -> DataFrame:
 # Multi-item transactions
 
 
-def transaction_item_counts(fact: DataFrame) -> DataFrame:
-    """Distinct products and lines of every (customer, minute) transaction."""
-    per_product = fact.groupBy("customer_sk", "transaction_timestamp", "product_sk").agg(
+def transaction_item_counts(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct products and lines of every (customer, minute) transaction.
+    `by` are columns that the minute decides, to keep."""
+    per_product = fact.groupBy(*by, "customer_sk", "transaction_timestamp", "product_sk").agg(
         F.count(F.lit(1)).alias("_lines"))
-    return per_product.groupBy("customer_sk", "transaction_timestamp").agg(
+    return per_product.groupBy(*by, "customer_sk", "transaction_timestamp").agg(
         F.count("product_sk").alias("product_count"),
         F.sum("_lines").cast("long").alias("lines"))
 
@@ -394,11 +420,14 @@ def multi_item_rates(per_customer: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_txns"), F.asc_nulls_last("customer_sk"))
 
 
-def multi_item_from_counts(counts: DataFrame) -> DataFrame:
-    per = counts.groupBy("customer_sk").agg(
+def multi_item_counts(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return counts.groupBy(*by, "customer_sk").agg(
         F.count(F.lit(1)).alias("total_txns"),
         F.count_if(F.col("product_count") > 1).alias("multi_item_txns"))
-    return multi_item_rates(per)
+
+
+def multi_item_from_counts(counts: DataFrame) -> DataFrame:
+    return multi_item_rates(multi_item_counts(counts))
 
 
 def multi_item_transactions(fact: DataFrame) -> DataFrame:

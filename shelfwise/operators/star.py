@@ -60,13 +60,13 @@ def restamp_customers(customers: DataFrame, as_of: dt.datetime,
     )
 
 
-def product_grain(clean: DataFrame) -> DataFrame:
-    """Partial product aggregates: one row per (upper category, unit price)
-    with the smallest raw id and the discount sum and count. These merge
+def product_grain(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Partial product aggregates: one row per (upper category, unit price),
+    and per further columns, with the smallest raw id and the discount sum and count. These merge
     associatively, which is what an incremental product update needs."""
     return (clean
             .where(F.col("product_category").isNotNull() & F.col("unit_price").isNotNull())
-            .groupBy(F.upper("product_category").alias("product_category"), "unit_price")
+            .groupBy(*by, F.upper("product_category").alias("product_category"), "unit_price")
             .agg(F.min("product_id").alias("sample_raw_product_id"),
                  F.sum("discount_percent").cast("decimal(28,2)").alias("discount_sum"),
                  F.count("discount_percent").alias("discount_count")))

@@ -1,13 +1,12 @@
 """Warehouse builds: a full refresh from the raw table, and an incremental
 refresh that quarantines and merges a new export batch first.
 
-The refresh is a fixed sequence of DataFrame jobs. The cleaned lines are
-built once and cached for the four consumers that need them (dimensions,
-fact and the store view); the fact is stored and every mart reads the
-stored fact back, which cuts the lineage to the raw text parsing and lets a
-lost executor recompute from Parquet instead of from the raw rows. Every
-stored table is replaced by overwrite, so a second run, or a rerun after a
-stop part-way, leaves the same tables.
+The full refresh is a fixed sequence of DataFrame jobs. The fact is stored
+and every mart reads the stored fact back, which cuts the lineage to the raw
+text parsing and lets a lost executor recompute from Parquet instead of from
+the raw rows. Every stored table is replaced, so a second run, or a rerun
+after a stop part-way, leaves the same tables. The incremental refresh gives
+the same datasets but computes only the months that the batch changed.
 """
 
 from __future__ import annotations
@@ -15,13 +14,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import batches, marts, staging, star
+from shelfwise.plans.concurrent import run_concurrently
+from shelfwise.plans.months import SalesByMonth, refresh_from_months
 from shelfwise.sources.catalog import Warehouse, materialize, validate_identifier
 from shelfwise.sources.files import scan_file, spread_input
 
@@ -42,17 +41,12 @@ def refresh_warehouse(raw: DataFrame, warehouse: Warehouse, as_of: dt.datetime)
     count. Fails on an unparseable sale time (while building the fact)."""
     spark = raw.sparkSession
     warehouse.ensure_namespace()
-    stg = staging.stg_sales(raw, as_of)
-    keyed = staging.clean_sales_with_key_text(stg)
-    clean = keyed.select(*staging.CLEAN_COLUMNS)
-    warehouse.publish_view(stg, "stg_sales")
-    warehouse.publish_view(clean, "clean_sales")
-    warehouse.publish_view(staging.clean_stores(clean, as_of), "clean_stores")
+    keyed, clean = publish_cleaning_views(raw, warehouse, as_of)
     # The dimensions read only the raw columns they need. Line counts of the
     # staging and store views are observed while the fact is written.
     lines = Observation(f"refresh_lines_{uuid.uuid4().hex[:8]}")
     observed = keyed.observe(lines, F.count(F.lit(1)).alias("lines"), F.count("store_location").alias("located"))
-    counts = _run_concurrently({
+    counts = run_concurrently({
         "fact_sales": lambda: warehouse.save_table_counted(star.fact_sales(observed, as_of), "fact_sales")[1],
         "dim_customers": lambda: warehouse.save_table_counted(star.dim_customers(clean, as_of), "dim_customers")[1],
         "dim_products": lambda: warehouse.save_table_counted(star.dim_products(clean, as_of), "dim_products")[1],
@@ -72,19 +66,22 @@ def refresh_warehouse(raw: DataFrame, warehouse: Warehouse, as_of: dt.datetime)
     tasks = {name: (lambda name=name, build=build: warehouse.save_table_counted(build(), name)[1])
              for name, build in builders.items()}
     tasks["multi_item_transactions"] = multi.count
-    counts.update(_run_concurrently(tasks))
+    counts.update(run_concurrently(tasks))
 
     rows = [(name, "view" if name in VIEWS else "table", int(counts[name])) for name in DATASETS]
     return spark.createDataFrame(rows, "dataset string, kind string, row_count bigint")
 
 
-def _run_concurrently(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
-    """Run independent Spark actions from driver threads so their jobs
-    share the cluster's task slots instead of queueing one after another.
-    The first failure is raised."""
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: future.result() for name, future in futures.items()}
+def publish_cleaning_views(raw: DataFrame, warehouse: Warehouse, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Publish the staging, cleaning and store views, and return the cleaned
+    lines with and without the text their keys are made of."""
+    stg = staging.stg_sales(raw, as_of)
+    keyed = staging.clean_sales_with_key_text(stg)
+    clean = keyed.select(*staging.CLEAN_COLUMNS)
+    warehouse.publish_view(stg, "stg_sales")
+    warehouse.publish_view(clean, "clean_sales")
+    warehouse.publish_view(staging.clean_stores(clean, as_of), "clean_stores")
+    return keyed, clean
 
 
 def merge_batch(raw_table: Warehouse, table: str, export: DataFrame) -> DataFrame:
@@ -101,11 +98,21 @@ def merge_batch(raw_table: Warehouse, table: str, export: DataFrame) -> DataFram
 def incremental_refresh(raw_table: Warehouse, table: str, export: DataFrame,
                         warehouse: Warehouse, as_of: dt.datetime) -> DataFrame:
     """Quarantine and merge the export batch into the stored raw table, then
-    refresh every warehouse dataset over the merged table. Returns the
-    rebuilt monthly KPIs."""
+    refresh every warehouse dataset, with all rows that the raw table has
+    now. Returns the monthly KPIs.
+
+    Only the new rows and the months they fall into are computed, once the
+    months of the raw table are known. They are computed anew after another
+    raw table took its place, or after a stop between merge and refresh."""
     raw_table.save_table(batches.quarantine_export_rows(export), f"{table}_quarantine")
-    merge_batch(raw_table, table, export)
-    refresh_warehouse(raw_table.table(table), warehouse, as_of)
+    months, stored = SalesByMonth(warehouse), raw_table.table(table)
+    if not months.hold(raw_table.current_version(table), stored.count()):
+        months.replace_lines(stored, raw_table.current_version(table))
+        months.cover()
+    months.add_lines(merge_batch(raw_table, table, export))
+    logger.info("%d months changed", months.cover())
+    publish_cleaning_views(raw_table.table(table), warehouse, as_of)
+    refresh_from_months(months, as_of)
     return warehouse.table("sales_kpis")
 
 

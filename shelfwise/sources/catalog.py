@@ -126,7 +126,9 @@ class Warehouse:
         table = self.qualified(name)
         fields = [f for f in schema if f.name not in partition_by] + [schema[c] for c in partition_by]
         columns = [(f.name, f.dataType.simpleString(), f.name in partition_by) for f in fields]
-        if self.has_table(name):
+        if self._is_view(name):
+            self.spark.sql(f"DROP VIEW {table}")
+        elif self.has_table(name):
             if [(c.name, c.dataType, c.isPartition) for c in self.spark.catalog.listColumns(table)] == columns:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
                 self.spark.catalog.refreshTable(table)
@@ -142,6 +144,29 @@ class Warehouse:
         finally:
             self.spark.conf.set(setting, managed)
 
+    def _is_view(self, name: str) -> bool:
+        return self.has_table(name) and self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"
+
+    def define_view(self, name: str, query: str) -> None:
+        """Store a query under `name` in the catalog, in place of the view or
+        table of that name."""
+        self.ensure_namespace()
+        if self.has_table(name) and not self._is_view(name):
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
+    def current_version(self, name: str) -> str:
+        """The folder that the table reads."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
+    def set_property(self, name: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def get_property(self, name: str, key: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").where(F.col("key") == key).collect()
+        return rows[0]["value"] if rows else None
+
     def versions(self, name: str) -> list[str]:
         """The stored version folders of a table, oldest first. Those of
         earlier processes stay until their owner removes them."""
