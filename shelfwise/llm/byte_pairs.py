@@ -144,7 +144,7 @@ def piece_encoder(ranks: dict[str, int]):
 
     shorter = Memo(lambda rank: next(((ranks[t], len(t)) for n in range(len(tokens[rank]) - 1, 0, -1)
                                       if (t := tokens[rank][:n]) in ranks), None))
-    compatible = Memo(lambda pair: stay_apart(*pair), 300_000)
+    compatible = Memo(lambda pair: stay_apart(*pair))
 
     def encode(piece: str) -> list[int]:
         if piece in ranks:

@@ -134,9 +134,9 @@ def _run_scorer(words: dict, grams: dict, languages: int) -> Memo:
         return *(0.0,) * (languages + 1), 1.0
 
     def score_run(run: str) -> bytes:
-        found = find(run)
+        found = [word for word in find(run) if word.isalpha() or any(map(str.isalpha, word))]  # not numerals like ½
         if len(found) == 1:
             return array("d", score(found[0])).tobytes()
         return np.array([score(word) for word in found]).reshape(-1, languages + 2).sum(axis=0).tobytes()
 
-    return Memo(score_run, max(1000, 4_000_000 // (languages + 6)))
+    return Memo(score_run, 96 << 20)

@@ -11,10 +11,13 @@ partition, are exchanged and packed again while that saves sequences.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,20 +46,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
         state = docs.sparkSession.sparkContext.broadcast({"json": file.read()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "chunks" not in state.value:
-            state.value["chunks"] = _chunk_encoder(state.value["json"])
-        chunks, end = state.value["chunks"], np.uint32(end_id).tobytes()
-        size = 4 * capacity
+        if "encoder" not in state.value:
+            state.value["encoder"] = RunEncoder(state.value["json"])
         for batch in text_slices(batches, "text"):
-            rows = []
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"].to_pylist()):
-                ids = b"".join(map(chunks.__getitem__, (text or "").split(" "))) + end
-                rows += [(doc, i // size, i // 4, min(size, len(ids) - i) // 4, ids[i:i + size])
-                         for i in range(0, len(ids), size)]
-            columns = zip(*rows)
-            kinds = (batch["doc"].type, pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc", "piece", "start", "length", "ids"])
+            ids, ends = _slice_ids(batch["text"], state.value["encoder"], end_id)
+            lengths = np.diff(ends, prepend=0)
+            count = -(-lengths // capacity)
+            doc = np.repeat(np.arange(len(count)), count)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+            length = np.minimum(capacity, lengths[doc] - piece * capacity)
+            offsets = np.concatenate([[0], 4 * np.cumsum(length)]).astype(np.int32)  # pieces follow each other
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc"].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity), pa.array(length),
+                 pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])],
+                ["doc", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     pieces = (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
@@ -64,36 +67,67 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     return pieces.withColumnRenamed("doc", id_col)
 
 
-def _chunk_encoder(tokenizer_json: str) -> Memo:
-    """Ids, as bytes, of a text's runs between spaces. The tokenizer drops
-    white space, so a text's ids are those of its runs joined. Runs of plain
-    Latin letters and signs are lower-cased and split here and only their
-    words go to the model, which skips the tokenizer's slow normalisation."""
-    import regex
-    import tokenizers
-
-    tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    plain = regex.compile("[!-~À-ÖØ-öø-ÿ]*")
-    words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-    # The model's alphabet: visible bytes stand for themselves, the others
-    # for the characters from U+0100 on.
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = iter(range(0x100, 0x200))
-    letters = {b: b if b in visible else next(hidden) for b in range(256)}
-
-    def encode_word(word: str) -> bytes:
-        spelled = word.encode().decode("latin-1").translate(letters)
-        return np.array([t.id for t in tokenizer.model.tokenize(spelled)], "<u4").tobytes()
-
-    by_word = Memo(encode_word, 400_000)
-
-    def encode(run: str) -> bytes:
-        if plain.fullmatch(run):
-            return b"".join(map(by_word.__getitem__, words.findall(run.lower())))
-        return np.array(tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
-
-    return Memo(encode)
+def _slice_ids(texts: pa.Array, encoder: RunEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each followed by end_id, and where each ends.
+    Every different run between spaces and line feeds is encoded once."""
+    runs = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+    coded = runs.flatten().dictionary_encode()
+    pool, sizes = encoder.encode(coded.dictionary)
+    pool, sizes = np.append(pool, np.uint32(end_id)), np.append(sizes, 1)
+    last = np.cumsum(pc.list_value_length(runs).to_numpy())
+    order = np.insert(coded.indices.to_numpy(), last, len(sizes) - 1)
+    taken = sizes[order]
+    stop = np.cumsum(taken)
+    places = np.repeat((np.cumsum(sizes) - sizes)[order] - (stop - taken), taken) + np.arange(stop[-1])
+    return pool[places], stop[last + np.arange(len(last))]
+
+
+class RunEncoder:
+    """Ids of a text's runs between spaces. The tokenizer drops white space,
+    so a text's ids are those of its runs joined. Runs of plain Latin letters
+    and signs are lower-cased and split here and only their words go to the
+    model, which skips the tokenizer's slow normalisation."""
+
+    PLAIN = "^[!-~À-ÖØ-öø-ÿ]*$"
+
+    def __init__(self, tokenizer_json: str):
+        import tokenizers
+
+        tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        # The tokenizer's own split pattern, for the letters of lower-cased plain runs.
+        self.words = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ a-zß-öø-ÿ0-9]+| ").findall
+        # The model's alphabet: visible bytes stand for themselves, the others
+        # for the characters from U+0100 on.
+        visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        hidden = iter(range(0x100, 0x200))
+        letters = {b: b if b in visible else next(hidden) for b in range(256)}
+
+        def encode_word(word: str) -> bytes:
+            if word == " ":
+                return b""
+            spelled = word.encode().decode("latin-1").translate(letters)
+            return array("I", [t.id for t in tokenizer.model.tokenize(spelled)]).tobytes()
+
+        self.by_word = Memo(encode_word, 96 << 20)
+        self.by_run = Memo(lambda run: array("I", tokenizer.encode(run, add_special_tokens=False).ids).tobytes(), 16 << 20)
+
+    def encode(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all runs, and how many each has."""
+        plain = pc.match_substring_regex(runs, self.PLAIN)
+        words = self.words(" ".join([*pc.utf8_lower(runs.filter(plain)).to_pylist(), ""]))
+        parts = list(map(self.by_word.__getitem__, words))
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        ends = np.cumsum(lengths)[lengths == 0]  # only the spaces have no ids
+        others = [self.by_run[run] for run in runs.filter(pc.invert(plain)).to_pylist()]
+        sizes = np.concatenate([np.diff(ends, prepend=0), np.array([len(part) for part in others], np.int64)]) // 4
+        # The ids lie in this order: plain runs first. Back to that of the runs:
+        plain = plain.to_numpy(zero_copy_only=False)
+        place = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]), kind="stable")
+        pool = np.frombuffer(b"".join([*parts, *others]), "<u4")
+        starts, taken = (np.cumsum(sizes) - sizes)[place], sizes[place]
+        stop = np.cumsum(taken)
+        return pool[np.repeat(starts - (stop - taken), taken) + np.arange(taken.sum())], taken
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) -> DataFrame:
