@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
+from array import array
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.arrow_text import text_slices
+from shelfwise.llm.arrow_text import SLICE_BYTES, text_slices
 from shelfwise.llm.url_rules import split_url
 from shelfwise.sources.catalog import materialize
 
@@ -271,34 +273,46 @@ def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.xxhash64(host).alias("host"),
                         F.col(html_col).alias("html"))
     kind = pages.schema[id_col].dataType.simpleString()
-    block = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("minor", pa.bool_())])
+    hashes = pa.list_(pa.int64())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            trees, texts, blocks = zip(*(outline(html or "") for html in batch["html"].to_pylist()))
+            rows = []
+            for html in batch["html"].to_pylist():
+                tree, text, blocks = outline(html or "")
+                outer = array("q", [number for block in blocks for number in block[:3]])
+                rows.append((tree, len(blocks), sorted({b[0] for b in blocks if b[3]}), sorted({b[0] for b in blocks if not b[3]}),
+                             zlib.compress(outer.tobytes() + text.encode())))
+            trees, blocks, minor, major, packed = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["url"], batch["host"], pa.array(trees, pa.int64()), pa.array(texts, pa.string()),
-                 pa.array(blocks, pa.list_(block))], ["id", "url", "host", "tree", "text", "blocks"])
+                [batch["id"], batch["url"], batch["host"], pa.array(trees, pa.int64()), pa.array(blocks, pa.int32()),
+                 pa.array(minor, hashes), pa.array(major, hashes), pa.array(packed, pa.binary())],
+                ["id", "url", "host", "tree", "blocks", "minor", "major", "packed"])
 
+    # Texts are compressed, with the places of their blocks, since they are
+    # stored and then moved once.
     outlines = materialize(rows.mapInArrow(
-        read, f"id {kind}, url string, host long, tree long, text string, "
-              "blocks array<struct<hash: long, start: int, end: int, minor: boolean>>")
+        read, f"id {kind}, url string, host long, tree long, blocks int, minor array<long>, major array<long>, packed binary")
         .withColumn("page", F.xxhash64("host", "tree")))
     # Copies of a page count once.
-    subtrees = (outlines.select("host", "page", F.expr("array_distinct(transform(blocks, b -> struct(b.hash, b.minor)))").alias("found"))
-                .dropDuplicates(["page"]).select("host", "page", F.inline("found")))
+    pages_once = outlines.select("host", "page", "minor", "major").dropDuplicates(["page"])
+    subtrees = (pages_once.select("host", "page", F.explode("minor").alias("hash"), F.lit(True).alias("minor"))
+                .union(pages_once.select("host", "page", F.explode("major").alias("hash"), F.lit(False).alias("minor"))))
     recurring = (subtrees.filter("minor").groupBy("host", "hash").agg(F.count("*").alias("others"))
                  .filter(F.col("others") >= min_pages))
     templates = (subtrees.join(recurring, ["host", "hash"]).filter(F.col("minor") | (F.col("others") >= sure_pages))
                  .groupBy("page").agg(F.collect_list("hash").alias("template")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            texts = [cut_template(text, [(b["hash"], b["start"], b["end"]) for b in blocks] if template else [], set(template or ()))
-                     for text, blocks, template in zip(*(batch[c].to_pylist() for c in ("text", "blocks", "template")))]
+        for batch in text_slices(batches, "packed", SLICE_BYTES // 4):
+            texts = []
+            for packed, blocks, template in zip(*(batch[c].to_pylist() for c in ("packed", "blocks", "template"))):
+                data, border = zlib.decompress(packed), 24 * blocks
+                outer = array("q", data[:border])
+                texts.append(cut_template(data[border:].decode(), list(zip(outer[::3], outer[1::3], outer[2::3])), set(template or ())))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 ["id", "url", "text", "n_chars"])
 
-    return (outlines.join(templates, "page", "left").select("id", "url", "text", "blocks", "template")
+    return (outlines.join(templates, "page", "left").select("id", "url", "packed", "blocks", "template")
             .mapInArrow(cut, f"id {kind}, url string, text string, n_chars long").withColumnRenamed("id", id_col))
