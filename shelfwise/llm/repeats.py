@@ -33,10 +33,15 @@ CHUNK = 1 << 19  # passages looked at together
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 400) -> DataFrame:
+                   length: int = 400, keep_one: bool = False) -> DataFrame:
     """Remove every byte covered by a run of `length` bytes that also starts
     anywhere else in the table, in the same text included.
 
+    With keep_one, one of the places where such a run starts is not a reason
+    to remove it, so the table keeps a copy of each passage, and characters
+    are removed whole or not at all. Which place it is depends on the texts
+    and ids alone; rows equal in both have it at the same place.
+
     Returns a row for each input row: (id, n_bytes, n_removed, n_spans, kept),
     where kept holds the remaining UTF-8 bytes (a span may end within a
     character) and n_spans counts the maximal removed runs. A null text is
@@ -45,44 +50,49 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(id_col, text).alias("doc"))
-    spans = materialize(repeated_spans(texts.select("doc", "text"), length)
+    spans = materialize(repeated_spans(texts.select("doc", "text"), length, keep_one)
                         .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     marked = probably_in(texts, spans, "doc")
     cut = marked.filter("likely").drop("likely").join(spans, "doc", "left")
     whole = marked.filter("not likely").drop("likely").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     kind = docs.schema[id_col].dataType.simpleString()
     return (cut.unionByName(whole).select("id", "text", "spans")
-            .mapInArrow(_cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+            .mapInArrow(_cutter(keep_one), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))
 
 
-def repeated_spans(texts: DataFrame, length: int = 400) -> DataFrame:
-    """(doc, start, end) byte ranges whose union is all repeated text. texts
-    holds (doc, text); texts under one doc number must be equal."""
+def repeated_spans(texts: DataFrame, length: int = 400, keep_one: bool = False) -> DataFrame:
+    """(doc, start, end) byte ranges whose union is all repeated text, or with
+    keep_one all but the first place of each passage. texts holds (doc, text);
+    texts under one doc number must be equal."""
     runs = materialize(texts.mapInArrow(
         _run_finder(length), "doc long, start int, passages int, least long, content long, loops boolean"))
     groups = materialize(
         runs.groupBy("least").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"),
-                                  F.max("loops").alias("loops"))
-        .filter("n > 1 or loops").select("least", F.expr("low < high or loops").alias("mixed")))
+                                  F.max("loops").alias("loops"), F.min(F.struct("doc", "start")).alias("top"))
+        .filter("n > 1 or loops").select("least", F.expr("low < high or loops").alias("mixed"), "top"))
     shared = materialize(probably_in(runs, groups, "least").filter("likely").drop("likely").join(groups, "least"))
 
     mixed = shared.filter("mixed")
     contents = mixed.groupBy("least", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "start")).alias("first"))
     mixed = mixed.join(contents, ["least", "content"])
-    throughout = (shared.filter("not mixed").select("doc", "start", "passages")
-                  .union(mixed.filter("n > 1").select("doc", "start", "passages")))
+    alike, copied = shared.filter("not mixed"), mixed.filter("n > 1")
+    if keep_one:
+        alike, copied = (rows.filter(F.struct("doc", "start") != F.col(first)) for rows, first in ((alike, "top"), (copied, "first")))
+    throughout = alike.select("doc", "start", "passages").union(copied.select("doc", "start", "passages"))
 
     # One run for each distinct content stands for all its copies.
     compared = (mixed.filter("first.doc = doc and first.start = start").dropDuplicates(["least", "content"])
-                .groupBy("doc").agg(F.collect_list(F.struct("start", "passages", (F.col("n") == 1).alias("open"))).alias("runs")))
+                .groupBy("doc").agg(F.collect_list(F.struct("start", "passages", ((F.col("n") == 1) | keep_one).alias("open"))).alias("runs")))
     compared = materialize(compared)
     some = probably_in(texts, compared, "doc").filter("likely").drop("likely")
     passages = materialize(some.join(compared, "doc").select("doc", "text", "runs")
                            .mapInArrow(_passage_hasher(length), "hash long, doc long, start int, open boolean"))
-    repeated = passages.groupBy("hash").count().filter("count > 1").select("hash")
-    partly = passages.filter("open").join(repeated, "hash", "left_semi")
+    repeated = passages.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start")).alias("first")).filter("n > 1")
+    partly = passages.filter("open").join(repeated, "hash")
+    if keep_one:
+        partly = partly.filter(F.struct("doc", "start") != F.col("first"))
     return (throughout.select("doc", "start", (F.col("start") + F.col("passages") + length - 1).alias("end"))
             .union(_joined(partly, length)))
 
@@ -171,20 +181,47 @@ def _passage_hasher(length: int):
     return hash_passages
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
-        data, offsets = text_buffer(batch["text"])
-        rows = []
-        for spans, low, high in zip(batch["spans"].to_pylist(), offsets[:-1], offsets[1:]):
-            text, kept, end, count = data[low:high].tobytes(), [], 0, 0
-            for start, stop in sorted((s["start"], s["end"]) for s in spans or ()):
-                if start > end or not count:
-                    kept.append(text[end:start])
-                    count += 1
-                end = max(end, stop)
-            kept = b"".join([*kept, text[end:]])
-            rows.append((len(text), len(text) - len(kept), count, kept))
-        sizes, removed, counts, kept = zip(*rows)
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"], *(pa.array(c, pa.int64()) for c in (sizes, removed, counts)), pa.array(kept, pa.binary())],
-            ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cutter(whole_characters: bool):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            data, offsets = text_buffer(batch["text"])
+            rows = []
+            for spans, low, high in zip(batch["spans"].to_pylist(), offsets[:-1], offsets[1:]):
+                text, kept, end, count = data[low:high].tobytes(), [], 0, 0
+                for start, stop in _joined_spans(spans or ()):
+                    if whole_characters:
+                        start, stop = _next_character(text, start), _own_character(text, stop)
+                    if start < stop:
+                        kept.append(text[end:start])
+                        count, end = count + 1, stop
+                kept = b"".join([*kept, text[end:]])
+                rows.append((len(text), len(text) - len(kept), count, kept))
+            sizes, removed, counts, kept = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], *(pa.array(c, pa.int64()) for c in (sizes, removed, counts)), pa.array(kept, pa.binary())],
+                ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+    return cut
+
+
+def _joined_spans(spans: list[dict]) -> list[list[int]]:
+    joined: list[list[int]] = []
+    for start, stop in sorted((s["start"], s["end"]) for s in spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], stop)
+        else:
+            joined.append([start, stop])
+    return joined
+
+
+def _next_character(text: bytes, at: int) -> int:
+    """The first place from `at` on where a character begins."""
+    while at < len(text) and text[at] & 0xC0 == 0x80:
+        at += 1
+    return at
+
+
+def _own_character(text: bytes, at: int) -> int:
+    """Where the character that `at` lies in begins."""
+    while at < len(text) and text[at] & 0xC0 == 0x80:
+        at -= 1
+    return at

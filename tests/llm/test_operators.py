@@ -104,6 +104,36 @@ def test_repeats_equal_brute_force(docs, texts):
     assert found == expected
 
 
+def test_one_copy_of_each_passage_stays(docs, texts):
+    length = 60
+    kept = {r["doc_id"]: (bytes(r["kept"]).decode(), r["n_removed"]) for r in repeats.remove_repeats(docs, length=length, keep_one=True).collect()}
+
+    def passages(data: bytes) -> set[bytes]:
+        return {data[i:i + length] for i in range(len(data) - length + 1)}
+
+    counts: dict[bytes, int] = {}
+    for text in texts.values():
+        for passage in passages(text.encode()):
+            counts[passage] = counts.get(passage, 0) + 1
+    for doc, text in texts.items():
+        if all(counts[passage] == 1 for passage in passages(text.encode())) and len(text) < 9 * length:
+            assert kept[doc] == (text, 0)
+    for text in set(texts.values()):
+        if len(text) >= length and len(set(text)) > 5:  # copies go, but not all of them
+            left = [kept[doc][0] for doc in texts if texts[doc] == text]
+            assert len(left) == 1 or sum(map(len, left)) <= len(text) + 2 * length
+
+
+def test_cuts_keep_whole_characters(spark):
+    # Made-up texts that share a passage and then the first byte of a character.
+    passage = " ".join(random.Random(9).choices(["ab", "cde", "f", "ghij", "klm"], k=200))
+    rows = spark.createDataFrame([(1, f"one {passage}é one"), (2, f"two {passage}è two")], "doc_id long, text string")
+    left = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(rows, keep_one=True).collect()}
+    short = min(left, key=lambda doc: len(left[doc]))
+    assert left[3 - short] == f"{['one', 'two'][2 - short]} {passage}{'éè'[2 - short]} {['one', 'two'][2 - short]}"
+    assert left[short] == f"{['one', 'two'][short - 1]}{'éè'[short - 1]} {['one', 'two'][short - 1]}"
+
+
 def test_byte_pairs_equal_tiktoken(docs, texts, tokenizers):
     import tiktoken
 
@@ -182,6 +212,8 @@ def test_languages(spark):
     found = sorted((str(r["doc_id"]), r["lang_pred"], r["evidence"]) for r in language.predict(odd, model).collect())
     assert [x[:2] for x in found] == [("1", "en"), ("2", "de"), ("3", "und"), ("4", "de"), ("4", "und"), ("None", "de")]
     assert found[3][2] == 0
+    numerals = spark.createDataFrame([(1, "½ ² Ⅷ"), (2, "½cat")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.predict(numerals, model).collect()} == {1: "und", 2: "en"}
 
 
 def test_nearest_equals_brute_force(spark):
@@ -300,6 +332,17 @@ def test_secrets_beside_exact_matches_and_without_digits():
         assert [text[a:b] for kind, a, b in found if kind == "secret"] == [secret]
 
 
+def test_unquoted_secrets_are_found():
+    # Made-up secrets, as they stand in addresses and settings.
+    rng = random.Random(8)
+    keys = [rng.randbytes(20).hex() for _ in range(150)]
+    model = personal_data.fit([f'the token = "{key}" of version 2.0 in 1998' for key in keys[1:]])
+    for text in (f"see https://a.example/x?token={keys[0]}&page=12 here", f"export API_TOKEN={keys[0]} now", f"token: {keys[0]}"):
+        assert not personal_data._SECRET.search(text) and not personal_data.base_spans(text)
+        assert [text[a:b] for _, a, b in personal_data.find_spans(text, [], model)] == [keys[0]]
+    assert personal_data.find_spans("in 1998 there were 200,000 people on page 12", [], model) == []
+
+
 def test_rare_secrets_are_learned(spark):
     # Made-up texts: one secret among thousands of numbers, and many copies.
     rng = random.Random(6)
