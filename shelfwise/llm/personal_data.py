@@ -5,7 +5,8 @@ A semi-Markov conditional random field adds what they miss: it scores whole
 candidate spans, up to LONGEST tokens, by their shape and surroundings, and
 dynamic programming picks the best set of spans that do not overlap, with
 their kinds. It learns from spans that rules label in a sample of the texts,
-and generalises to other spellings of them.
+and generalises to other spellings of them: quoted secrets are also shown to
+it without their quotes, as they stand in addresses and settings.
 """
 
 from __future__ import annotations
@@ -193,12 +194,24 @@ def _labelled(text: str) -> list[tuple[str, int, int]]:
     return base_spans(text) + [("secret", *m.span(1)) for m in _SECRET.finditer(text)]
 
 
+def _unquoted(text: str) -> tuple[str, list[tuple[str, int, int]]]:
+    """The text without the quotes around named secrets, and its spans."""
+    parts, spans, at, size = [], [], 0, 0
+    for found in _SECRET.finditer(text):
+        parts += [text[at:found.start(1) - 1], found[1]]
+        size += found.start(1) - 1 - at + len(found[1])
+        spans.append(("secret", size - len(found[1]), size))
+        at = found.end(1) + 1
+    text = "".join([*parts, text[at:]])
+    return text, base_spans(text) + spans
+
+
 def fit(texts: list[str], rounds: int = 8, rate: float = 0.3) -> SpanModel:
     """Maximise the likelihood of rule-labelled spans in windows of text."""
     index: dict[str, int] = {}
     examples = []
-    for text in texts:
-        labels = {(a, b): KINDS.index(kind) for kind, a, b in _labelled(text)}
+    for text, spans in [(text, _labelled(text)) for text in texts] + [_unquoted(text) for text in texts if _SECRET.search(text)]:
+        labels = {(a, b): KINDS.index(kind) for kind, a, b in spans}
         tokens, spans, features = candidate_spans(text, 0, len(text))
         truth = [labels.get((tokens[a][0], tokens[b - 1][1]), -1) for a, b in spans]
         ids = np.array([[index.setdefault(f, len(index)) for f in span] for span in features], np.int64)
@@ -233,15 +246,13 @@ def _span_probabilities(n: int, spans: np.ndarray, scores: np.ndarray) -> np.nda
 
 def find_spans(text: str, base: list[tuple[str, int, int]], model: SpanModel,
                threshold: float = 3.0) -> list[tuple[str, int, int]]:
-    """The exact patterns' spans, quoted values of named secrets, and what the
-    model adds: spans that overlap none of these and score at least
-    `threshold`."""
+    """The exact patterns' spans, and what the model adds: spans that overlap
+    none of these and score at least `threshold`. Quoted values of named
+    secrets that it leaves out are added last."""
     found = windows(text, base)
-    added = [("secret", *m.span(1)) for start, end in found for m in _SECRET.finditer(text, start, end)
-             if all(m.end(1) <= s or e <= m.start(1) for _, s, e in base)]
-    known = base + added
+    added = []
     for start, end in found:
-        near = [(s, e) for _, s, e in known if s < end and e > start]
+        near = [(s, e) for _, s, e in base if s < end and e > start]
         tokens, spans, features = candidate_spans(text, start, end)
         free = [i for i, (first, last) in enumerate(spans)
                 if all(tokens[last - 1][1] <= s or e <= tokens[first][0] for s, e in near)]
@@ -250,6 +261,9 @@ def find_spans(text: str, base: list[tuple[str, int, int]], model: SpanModel,
         spans, scores = [spans[i] for i in free], model.score([features[i] for i in free])
         for kind, first, last in best_spans(tokens, spans, scores - threshold):
             added.append((KINDS[kind], tokens[first][0], tokens[last - 1][1]))
+    known = base + added
+    added += [("secret", *m.span(1)) for start, end in found for m in _SECRET.finditer(text, start, end)
+              if all(m.end(1) <= s or e <= m.start(1) for _, s, e in known)]
     return sorted(base + added, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
