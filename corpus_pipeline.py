@@ -17,8 +17,9 @@ MIN_EVIDENCE = 0.1  # share of words that the language model can place
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in none of the known
-    languages; fill in the language found where a document has none."""
+    """Drop documents without letters (a null text has none) and those in none
+    of the known languages; fill in the language found where a document has
+    none. Ids are carried along as they are."""
     found = (language.predict(docs.withColumn("row", F.struct(*COLUMNS)), language.fit(docs), "row")
              .filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("evidence") >= MIN_EVIDENCE)))
     return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
@@ -37,16 +38,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur elsewhere too, and drop documents of which
-    nothing is left."""
-    left = repeats.remove_repeats(docs.withColumn("row", F.struct("doc_id", "lang", "source")), "row")
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return (left.select("row.*", text.alias("text")).filter("trim(text) != ''")
+    """Cut passages that occur elsewhere too, except at one place, and drop
+    documents of which nothing is left. A null text is empty, and ids are
+    carried along as they are."""
+    left = repeats.remove_repeats(docs.withColumn("row", F.struct("doc_id", "lang", "source")), "row", keep_one=True)
+    return (left.select("row.*", F.col("kept").cast("string").alias("text")).filter("trim(text) != ''")
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data and secrets by their kinds in brackets."""
+    """Replace personal data and secrets by their kinds in brackets. A null
+    text becomes empty, and ids are carried along as they are."""
     tagged = personal_data.tag_documents(docs.withColumn("row", F.struct("doc_id", "lang", "source")),
                                          personal_data.train(docs), "row")
     return (tagged.select("row.*", F.col("masked").alias("text"))
@@ -54,7 +56,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
+    """The place of every document's tokens in training sequences. A null text
+    has its end mark alone, and ids are carried along as they are."""
     return packing.pack_documents(docs, packing.default_tokenizer())
 
 
