@@ -139,4 +139,4 @@ def _run_scorer(words: dict, grams: dict, languages: int) -> Memo:
             return array("d", score(found[0])).tobytes()
         return np.array([score(word) for word in found]).reshape(-1, languages + 2).sum(axis=0).tobytes()
 
-    return Memo(score_run, 96 << 20)
+    return Memo(score_run, 32 << 20)

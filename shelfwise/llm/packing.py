@@ -109,7 +109,7 @@ class RunEncoder:
             spelled = word.encode().decode("latin-1").translate(letters)
             return array("I", [t.id for t in tokenizer.model.tokenize(spelled)]).tobytes()
 
-        self.by_word = Memo(encode_word, 96 << 20)
+        self.by_word = Memo(encode_word, 64 << 20)
         self.by_run = Memo(lambda run: array("I", tokenizer.encode(run, add_special_tokens=False).ids).tobytes(), 16 << 20)
 
     def encode(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
