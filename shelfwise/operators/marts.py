@@ -265,16 +265,12 @@ def with_quartiles(products: DataFrame, tiles: int = 4) -> DataFrame:
     and by revenue, ascending with NULL last, ties by product key (NULL
     last).
 
-    Range partitioning reads its input twice (a sample, then the rows), so
-    the per-product table, one row per product, is first computed once into
-    the checkpoint folder."""
+    The tiles' borders are found in a few passes over the per-product table,
+    one row per product, so it is first computed once into the checkpoint
+    folder."""
     products = materialize(products)
-    by_units = global_ntile(
-        products, [F.asc_nulls_last("total_quantity_sold"), F.asc_nulls_last("product_sk")],
-        tiles, "quantity_quartile")
-    return global_ntile(
-        by_units, [F.asc_nulls_last("total_revenue"), F.asc_nulls_last("product_sk")],
-        tiles, "revenue_quartile")
+    by_units = global_ntile(products, ["total_quantity_sold", "product_sk"], tiles, "quantity_quartile")
+    return global_ntile(by_units, ["total_revenue", "product_sk"], tiles, "revenue_quartile")
 
 
 def sku_quartiles(fact: DataFrame, tiles: int = 4) -> DataFrame:

@@ -8,6 +8,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import approx
@@ -17,16 +18,28 @@ from shelfwise.sources import files
 from shelfwise.sources.catalog import KEPT_VERSIONS, Warehouse
 
 
-def test_tiles_have_equal_counts_when_bounds_are_sampled(spark):
+def test_tiles_have_equal_counts_when_borders_are_sampled(spark):
     n = 1_000_001
     rows = spark.range(n).select(F.pmod(F.xxhash64("id"), F.lit(1 << 40)).alias("v"), "id", F.md5(F.col("id").cast("string")).alias("extra"))
-    tiled = global_ntile(rows, [F.asc("v"), F.asc("id")], 4, "tile", partitions=7)
+    tiled = global_ntile(rows, ["v", "id"], 4, "tile")
     found = tiled.groupBy("tile").agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"),
                                       F.max("extra")).orderBy("tile").collect()
     assert [(r["tile"], r["n"]) for r in found] == [(1, 250_001), (2, 250_000), (3, 250_000), (4, 250_000)]
     assert all(a["high"] <= b["low"] for a, b in zip(found, found[1:]))
 
 
+@pytest.mark.parametrize("rows, tiles", [(0, 4), (1, 4), (3, 4), (4, 4), (997, 4), (1000, 7)])
+def test_tiles_of_tied_and_missing_values(spark, rows, tiles):
+    """Most values are equal or missing, and samples are tiny, so that the
+    search takes many rounds."""
+    value = F.when(F.col("id") % 5 == 0, F.lit(None)).when(F.col("id") % 3 == 0, F.col("id") % 11).otherwise(4)
+    key = F.when(F.col("id") != 7, F.md5(F.col("id").cast("string")))
+    table = spark.range(rows).select(value.cast("decimal(20,2)").alias("v"), key.alias("k"))
+    window = Window.orderBy(F.asc_nulls_last("v"), F.asc_nulls_last("k"))
+    expected = table.withColumn("tile", F.ntile(tiles).over(window)).collect()
+    assert sorted(global_ntile(table, ["v", "k"], tiles, "tile", sample=40).collect(), key=str) == sorted(expected, key=str)
+
+
 def test_types_never_lose_values(spark):
     rows = [("12345678901234567890", "12D", "7", "1.5e3", "True", None),
             ("1", "3.5", "-3", ".5", "False", None)]
