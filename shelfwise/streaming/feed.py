@@ -12,8 +12,9 @@ Micro-batch steps:
 
 1. Keep each event's earliest record within the batch (redeliveries and
    doubled records repeat the content; only received_at differs).
-2. Drop events already stored by an earlier batch, however long ago. Only
-   the ids of the stored events are read for that.
+2. Drop events that an earlier batch held, however long ago. Spark's state
+   store keeps their ids by key, so a batch looks up its own ids only and
+   costs the same after a long history.
 3. Clean and key the new events exactly as the batch fact does.
 4. Add the batch's partial results to each output: sums per day or store
    hour, first and last times, changes of pair counts. Partial results are
@@ -26,6 +27,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -47,6 +50,15 @@ HOUR_SCHEMA = ("store_sk string, window_start timestamp, window_end timestamp, l
 HOUR_SUMS = f"{HOUR_SCHEMA}, closes bigint, closing_day bigint"
 
 _BATCH = "_batch_id"
+_NEW = "_new"
+
+# Ids of past events are kept on the executors' disks, and each micro-batch
+# adds only its own to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -66,9 +78,22 @@ def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None
 
 def earliest_arrivals(batch: DataFrame) -> DataFrame:
     """One record per event id: the one received first."""
-    return (batch.groupBy("event_id")
-            .agg(F.min_by(F.struct(*FEED_COLUMNS), F.col("received_at")).alias("r"))
-            .select("r.*"))
+    return batch.groupBy("event_id").agg(_earliest(batch).alias("r")).select("r.*")
+
+
+def _earliest(batch: DataFrame, condition: Column | None = None) -> Column:
+    """The record received first, among those that meet the condition. One
+    without a time of arrival comes last."""
+    arrival = F.struct(F.col("received_at").isNull(), "received_at")
+    return F.min_by(F.struct(*FEED_COLUMNS), arrival if condition is None else F.when(condition, arrival))
+
+
+def mark_new_events(records: DataFrame) -> DataFrame:
+    """A stream's records, and one more row, marked as new, for each event id
+    that no earlier micro-batch held. It has no other values."""
+    ids = records.select("event_id").dropDuplicates(["event_id"])
+    return (records.withColumn(_NEW, F.lit(False))
+            .unionByName(ids.withColumn(_NEW, F.lit(True)), allowMissingColumns=True))
 
 
 def stream_fact_rows(events: DataFrame, as_of: dt.datetime = AS_OF_STREAM) -> DataFrame:
@@ -124,13 +149,11 @@ class FeedStore:
         return back.where(F.col(_BATCH) == batch_id).select(*df.columns)
 
 
-def new_events(store: FeedStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """This batch's events that no earlier batch stored, each at its first
+def new_events(store: FeedStore, marked: DataFrame, batch_id: int) -> DataFrame:
+    """This batch's events that no earlier batch held, each at its first
     arrival, stored as batch `batch_id` of the events table."""
-    firsts = earliest_arrivals(batch)
-    earlier = store.earlier("events", batch_id)
-    if earlier is not None:
-        firsts = firsts.join(earlier.select("event_id"), on="event_id", how="left_anti")
+    firsts = (marked.groupBy("event_id").agg(_earliest(marked, ~F.col(_NEW)).alias("r"), F.max(_NEW).alias(_NEW))
+              .where(_NEW).select("r.*"))
     return store.add("events", firsts, batch_id)
 
 
@@ -313,23 +336,44 @@ def run_feed(spark: SparkSession, source: str, name: str, refreshers: list[str],
     outputs = Outputs(store, as_of)
     schema = spark.read.parquet(source).schema
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        events = new_events(store, batch, batch_id)
-        if with_fact or refreshers:
-            fact = store.add("fact", stream_fact_rows(events, as_of), batch_id, MONTH)
-            for refresher in refreshers:
-                getattr(outputs, refresher)(MicroBatch(batch_id, batch, fact))
+    def process(marked: DataFrame, batch_id: int) -> None:
+        if refreshers:
+            # Every further use of a batch would look its ids up again.
+            marked.persist()
+        try:
+            events = new_events(store, marked, batch_id)
+            if with_fact or refreshers:
+                fact = store.add("fact", stream_fact_rows(events, as_of), batch_id, MONTH)
+                records = marked.where(~F.col(_NEW)).drop(_NEW)
+                for refresher in refreshers:
+                    getattr(outputs, refresher)(MicroBatch(batch_id, records, fact))
+        finally:
+            marked.unpersist()
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(source).writeStream.foreachBatch(process)
-             .option("checkpointLocation", store.checkpoint)
-             .trigger(availableNow=True).start())
+    writer = (mark_new_events(reader.parquet(source)).writeStream.foreachBatch(process)
+              .option("checkpointLocation", store.checkpoint).trigger(availableNow=True))
+    with _settings(spark, STATE_SETTINGS):
+        query = writer.start()
     query.awaitTermination()
     return store
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for what starts inside; a started stream keeps them."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def land_feed(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
     """Append every received record to the landing folder exactly once
     (file sink with its commit log), then return the landed records."""

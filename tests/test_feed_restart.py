@@ -48,3 +48,18 @@ def test_restart_in_a_new_process(spark, sf0001):
     assert stored.count() == stored.select("event_id").distinct().count() == events.select("event_id").distinct().count()
     assert spark.read.parquet(landed).count() == events.count() + late.count()
     assert spark.read.parquet(landed).select(*feed.FEED_COLUMNS).exceptAll(events.union(late).select(*feed.FEED_COLUMNS)).count() == 0
+
+
+def test_a_batch_reads_no_earlier_events(spark, sf0001, monkeypatch):
+    """Redelivered events are known from the state store alone."""
+    source = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    events = spark.read.parquet(f"{sf0001}/pos_feed.parquet").dropDuplicates(["event_id"]).cache()
+    read = []
+    monkeypatch.setattr(feed.FeedStore, "read", lambda store, table: read.append(table))
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for part in range(3):  # each file brings all events of the ones before again
+        events.where(F.col("event_id") % 3 <= part).coalesce(1).write.mode("append").parquet(source)
+        store = feed.run_feed(spark, source, "known", [], with_fact=False)
+    assert not read and spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+    batches = {r["_batch_id"]: r["count"] for r in spark.read.parquet(store.path("events")).groupBy("_batch_id").count().collect()}
+    assert batches == {part: events.where(F.col("event_id") % 3 == part).count() for part in range(3)}
