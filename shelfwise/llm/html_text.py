@@ -280,8 +280,9 @@ def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
             rows = []
             for html in batch["html"].to_pylist():
                 tree, text, blocks = outline(html or "")
-                outer = array("q", [number for block in blocks for number in block[:3]])
-                rows.append((tree, len(blocks), sorted({b[0] for b in blocks if b[3]}), sorted({b[0] for b in blocks if not b[3]}),
+                inner = [block[:3] for block in blocks if block[1] < block[2]]
+                outer = array("q", [number for block in inner for number in block])
+                rows.append((tree, len(inner), sorted({b[0] for b in blocks if b[3]}), sorted({b[0] for b in blocks if not b[3]}),
                              zlib.compress(outer.tobytes() + text.encode())))
             trees, blocks, minor, major, packed = zip(*rows)
             yield pa.RecordBatch.from_arrays(
@@ -289,18 +290,19 @@ def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
                  pa.array(minor, hashes), pa.array(major, hashes), pa.array(packed, pa.binary())],
                 ["id", "url", "host", "tree", "blocks", "minor", "major", "packed"])
 
-    # Texts are compressed, with the places of their blocks, since they are
-    # stored and then moved once.
+    # Texts are stored compressed, with the places of the blocks in them that
+    # can be template.
     outlines = materialize(rows.mapInArrow(
         read, f"id {kind}, url string, host long, tree long, blocks int, minor array<long>, major array<long>, packed binary")
-        .withColumn("page", F.xxhash64("host", "tree")))
+        .withColumn("page", F.xxhash64("host", "tree")).drop("tree"))
     # Copies of a page count once.
-    pages_once = outlines.select("host", "page", "minor", "major").dropDuplicates(["page"])
-    subtrees = (pages_once.select("host", "page", F.explode("minor").alias("hash"), F.lit(True).alias("minor"))
-                .union(pages_once.select("host", "page", F.explode("major").alias("hash"), F.lit(False).alias("minor"))))
+    pages_once = outlines.groupBy("page").agg(
+        F.max("blocks").alias("blocks"), *[F.first(c).alias(c) for c in ("host", "minor", "major")])
+    subtrees = (pages_once.select("host", "page", "blocks", F.explode("minor").alias("hash"), F.lit(True).alias("minor"))
+                .union(pages_once.select("host", "page", "blocks", F.explode("major").alias("hash"), F.lit(False).alias("minor"))))
     recurring = (subtrees.filter("minor").groupBy("host", "hash").agg(F.count("*").alias("others"))
                  .filter(F.col("others") >= min_pages))
-    templates = (subtrees.join(recurring, ["host", "hash"]).filter(F.col("minor") | (F.col("others") >= sure_pages))
+    templates = (subtrees.filter("blocks > 0").join(recurring, ["host", "hash"]).filter(F.col("minor") | (F.col("others") >= sure_pages))
                  .groupBy("page").agg(F.collect_list("hash").alias("template")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,5 +316,9 @@ def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
                 [batch["id"], batch["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 ["id", "url", "text", "n_chars"])
 
-    return (outlines.join(templates, "page", "left").select("id", "url", "packed", "blocks", "template")
+    # Only texts that hold such blocks have to meet their templates; all others
+    # stay where they are.
+    met = outlines.filter("blocks > 0").join(templates, "page", "left")
+    alone = outlines.filter("blocks = 0").withColumn("template", F.lit(None).cast("array<long>"))
+    return (met.unionByName(alone, allowMissingColumns=True).select("id", "url", "packed", "blocks", "template")
             .mapInArrow(cut, f"id {kind}, url string, text string, n_chars long").withColumnRenamed("id", id_col))
