@@ -64,6 +64,33 @@ def pack(bins: np.ndarray, some: np.ndarray) -> list[str]:
     return [base64.b64encode(row.tobytes()).decode() if has else "" for row, has in zip(packed, some)]
 
 
+def compare_texts(rows: DataFrame, others: tuple[str, ...] = (), id_col: str = "doc_id", text_col: str = "text",
+                  width: int = 5) -> DataFrame:
+    """(id, fingerprint, and for each column x of others: fingerprint_x,
+    near_x): the fingerprint of every text, whole, and of further texts in the
+    same row, with the estimated likeness of the text to each of these.
+
+    A null text is empty, and an empty text has an empty fingerprint. Ids are
+    carried along as they are.
+    """
+    ranks = _probe_ranks()
+    columns = [text_col, *others]
+    texts = rows.select(F.col(id_col).alias("id"), *[F.col(c).alias(f"text{i}") for i, c in enumerate(columns)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text0", 1 << 20):
+            own, *rest = [fingerprint_bins(batch[f"text{i}"], ranks, width) for i in range(len(columns))]
+            found = [batch["id"], pa.array(pack(*own), pa.string())]
+            for other in rest:
+                found += [pa.array(pack(*other), pa.string()), pa.array(likeness(*own, *other), pa.float64())]
+            yield pa.RecordBatch.from_arrays(found, names)
+
+    names = ["id", "fingerprint", *[f"{kind}_{c}" for c in others for kind in ("fingerprint", "near")]]
+    types = [rows.schema[id_col].dataType.simpleString(), "string", *["string", "double"] * len(others)]
+    return (texts.mapInArrow(compare, ", ".join(f"`{name}` {kind}" for name, kind in zip(names, types)))
+            .withColumnRenamed("id", id_col))
+
+
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5) -> DataFrame:
     """Fingerprint every text and an edited form of it, in which the next
     document's beginning replaces the second half.
