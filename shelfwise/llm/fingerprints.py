@@ -11,12 +11,10 @@ every bin are stored; unequal bins agree by chance with probability
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,82 +87,3 @@ def compare_texts(rows: DataFrame, others: tuple[str, ...] = (), id_col: str = "
     types = [rows.schema[id_col].dataType.simpleString(), "string", *["string", "double"] * len(others)]
     return (texts.mapInArrow(compare, ", ".join(f"`{name}` {kind}" for name, kind in zip(names, types)))
             .withColumnRenamed("id", id_col))
-
-
-def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5) -> DataFrame:
-    """Fingerprint every text and an edited form of it, in which the next
-    document's beginning replaces the second half.
-
-    Documents follow each other by descending id, and the first follows the
-    last. The last floor(n / 2) of a text's n characters are replaced by as
-    many from the start of the next text, or all of it. Returns (id, n_chars,
-    edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next):
-    the last two estimate the likeness to the edited and to the next text.
-
-    A null text is empty. Rows with equal ids follow each other by text. Rows
-    without an id come last. A single row follows itself.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return _in_order(rows).mapInArrow(_compare(width), (
-        f"id {docs.schema[id_col].dataType.simpleString()}, n_chars long, edited_sha256 string, fingerprint string, "
-        "edited_fingerprint string, near_edited double, near_next double")).withColumnRenamed("id", id_col)
-
-
-def _in_order(rows: DataFrame) -> DataFrame:
-    """Deal rows out by ranges of descending id, sorted, each range followed
-    by the row that comes next (with guest = true).
-
-    The ranges are fixed numbers before the rows move, so a task that is run
-    again deals them out alike."""
-    spark = rows.sparkSession
-    lowest = -(1 << 63)
-    rows = rows.withColumn("place", F.coalesce(F.col("id").cast("long"), F.lit(lowest)))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.select(F.col("place").cast("double").alias("x")).approxQuantile(
-        "x", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    if len(splits) > 2:
-        rows = (Bucketizer(splits=splits, inputCol="value", outputCol="bucket")
-                .transform(rows.withColumn("value", F.col("place").cast("double")))
-                .withColumn("bucket", F.col("bucket").cast("int")).drop("value"))
-    else:
-        rows = rows.withColumn("bucket", F.lit(0))
-    # One row for each range: its first place.
-    heads = dict(rows.groupBy("bucket").agg(F.max("place")).collect())
-    used = sorted(heads)
-    before = {bucket: used[(i + 1) % len(used)] for i, bucket in enumerate(used)}
-    head = F.array(*[F.lit(heads.get(b, lowest)) for b in range(len(splits) - 1)])
-    host = F.array(*[F.lit(before.get(b, b)) for b in range(len(splits) - 1)])
-    own = F.struct(F.col("bucket").alias("range"), F.lit(False).alias("guest"))
-    visit = F.struct(F.get(host, F.col("bucket")).alias("range"), F.lit(True).alias("guest"))
-    stays = F.when(F.col("place") == F.get(head, F.col("bucket")), F.array(own, visit)).otherwise(F.array(own))
-    return (rows.withColumn("stay", F.explode(stays)).select("id", "text", "place", "stay.range", "stay.guest")
-            .repartitionById(len(splits) - 1, "range")
-            .sortWithinPartitions("range", "guest", F.desc("place"), "text").select("id", "text", "range", "guest"))
-
-
-def _compare(width: int):
-    ranks = _probe_ranks()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in text_slices(batches, "text", 1 << 20):
-            if last is not None:  # the row whose next one was still to come
-                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-            last = batch.slice(batch.num_rows - 1)
-            own = ~batch["guest"].to_numpy(zero_copy_only=False)[:-1]
-            if not own.any():
-                continue
-            texts = batch["text"].to_pylist()
-            edited = [t[:len(t) - len(t) // 2] + after[:len(t) // 2] for t, after in zip(texts, texts[1:])]
-            bins, some = fingerprint_bins(batch["text"], ranks, width)
-            new, new_some = fingerprint_bins(pa.array(edited, pa.large_string()), ranks, width)
-            result = pa.RecordBatch.from_arrays([
-                batch["id"].slice(0, len(edited)), pa.array([len(t) for t in texts[:-1]], pa.int64()),
-                pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
-                pa.array(pack(bins[:-1], some[:-1])), pa.array(pack(new, new_some)),
-                pa.array(likeness(bins[:-1], some[:-1], new, new_some)),
-                pa.array(likeness(bins[:-1], some[:-1], bins[1:], some[1:]))],
-                ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-            yield result.filter(pa.array(own))
-    return compare

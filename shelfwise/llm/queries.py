@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (byte_pairs, fingerprints, html_text, infilling, language, neighbours, packing, personal_data,
-                           quality_rules, repeats, similar_documents, url_rules)
+from shelfwise.llm import (byte_pairs, html_text, infilling, language, neighbours, packing, personal_data, quality_rules,
+                           repeats, similar_documents, url_rules)
 from shelfwise.sources.catalog import materialize
 
 
@@ -63,11 +63,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
 
 
-def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of half-replaced copies of them."""
-    return fingerprints.compare_with_edits(_documents(spark, data_dir))
-
-
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

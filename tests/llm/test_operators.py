@@ -186,20 +186,23 @@ def test_packing_bound_holds():
         packing.best_fit(np.array([101]), 100)
 
 
-def test_fingerprints(docs, texts):
-    rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
+def test_fingerprints(spark, texts):
     order = sorted(texts, reverse=True)
-    errors = []
+    pairs = []
     for doc, after in zip(order, order[1:] + order[:1]):
         text, other = texts[doc], texts[after]
-        edited = text[:len(text) - len(text) // 2] + other[:len(text) // 2]
+        pairs.append((doc, text, text[:len(text) - len(text) // 2] + other[:len(text) // 2], other))
+    rows = {r["doc_id"]: r for r in fingerprints.compare_texts(
+        spark.createDataFrame(pairs, "doc_id long, text string, edited string, next string"), ("edited", "next")).collect()}
+    errors = []
+    for doc, text, edited, other in pairs:
         for name, b in (("near_edited", edited), ("near_next", other)):
             x, y = shingles(text), shingles(b)
             errors.append(rows[doc][name] - (len(x & y) / len(x | y) if x or y else 1))
-        assert rows[doc]["n_chars"] == len(text)
     assert np.abs(errors).max() < 0.2 and np.std(errors) < 0.05
     prints = {doc: rows[doc]["fingerprint"] for doc in texts}
     assert all(prints[a] == prints[b] for a in texts for b in texts if texts[a] == texts[b])
+    assert all(rows[doc]["fingerprint_next"] == prints[after] for doc, after in zip(order, order[1:]))
 
 
 def test_languages(spark):
@@ -356,7 +359,7 @@ def test_rare_secrets_are_learned(spark):
 def test_empty_tables(spark, tokenizers):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     ranks = {chr(i): i for i in range(256)}
-    results = [similar_documents.similar_groups(docs), repeats.remove_repeats(docs), fingerprints.compare_with_edits(docs),
+    results = [similar_documents.similar_groups(docs), repeats.remove_repeats(docs), fingerprints.compare_texts(docs, ("lang",)),
                language.predict(docs, language.fit(docs)), byte_pairs.encode_documents(docs, ranks),
                packing.pack_documents(docs, f"{tokenizers}/word_bpe_49k.json"),
                personal_data.tag_documents(docs, personal_data.train(docs)),
