@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shelfwise import jobs
 from shelfwise.operators import advice
 
@@ -15,6 +17,38 @@ def test_recommendations(spark):
     assert found == [("c1", 1, "c", 3), ("c1", 2, "d", 3), ("c2", 1, "a", 2), ("c2", 2, "b", 1)]
 
 
+def test_recommendations_beyond_the_leaders(spark):
+    rows = [(f"c{c}", f"p{(c * c + 7 * i) % 23}") for c in range(12) for i in range(c % 5 + 1)]
+    counts = {(a, b): (a * b) % 11 + (40 if b < 2 else 1) for a in range(23) for b in range(23) if a != b and (a + b) % 3}
+    fact = spark.createDataFrame(rows, "customer_sk string, product_sk string")
+    pairs = spark.createDataFrame([(f"p{a}", f"p{b}", n) for (a, b), n in counts.items()],
+                                  "product_a string, product_b string, cooccurrence_count long")
+    expected = set()
+    for customer in {c for c, _ in rows}:
+        bought, scores = {int(p[1:]) for c, p in rows if c == customer}, {}
+        for (a, b), n in counts.items():
+            if a in bought and b not in bought:
+                scores[f"p{b}"] = scores.get(f"p{b}", 0) + n
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5]
+        expected |= {(customer, rank, product, score) for rank, (product, score) in enumerate(best, 1)}
+    for leaders in (1, 6, 64):
+        found = advice.customer_product_recommendations(fact, pairs, leaders=leaders).collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    assert advice.customer_product_recommendations(fact, pairs.limit(0)).count() == 0
+
+
+def test_recommendations_score_few_products(spark):
+    """Where 20 of 100 products sell with others most, only these are scored."""
+    bought = spark.range(1000).selectExpr("concat('c', id % 50) as customer_sk", "concat('p', id % 97) as product_sk").distinct()
+    products = spark.range(100).select(F.concat(F.lit("p"), "id").alias("product"))
+    pairs = (products.toDF("product_a").crossJoin(products.toDF("product_b")).where("product_a != product_b")
+             .withColumn("cooccurrence_count", F.expr("if(length(product_b) = 2 or product_b like 'p1_', 1000L, 1L)")))
+    leaders = [f"p{i}" for i in range(20)]
+    led = advice._leader_scores(bought, pairs, leaders, 5)
+    assert led.where("size(best) = 5 and last_score > 0").count() == 50
+    assert advice._other_scores(bought, pairs, leaders, led).count() == 0
+
+
 def test_warehouse_checks(spark, sf0001):
     rows = {(r["dataset"], r["column_name"], r["test"]): (r["failures"], r["passed"])
             for r in jobs.warehouse_checks(spark, sf0001).collect()}
