@@ -81,3 +81,9 @@ def test_merge_is_idempotent_and_upserts_equal_rebuild(spark, sf0001):
     rebuilt_products = star.dim_products(clean_merged, LATER)
     assert products.exceptAll(rebuilt_products).count() == 0
     assert rebuilt_products.exceptAll(products).count() == 0
+
+
+def test_sale_times_are_parsed_once(spark, sf0001):
+    """Filters on the checks of an export must not repeat the parse."""
+    accepted = batches.accepted_export_rows(_export(spark, sf0001))
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("[0-9]{4}") == 1
