@@ -11,8 +11,11 @@ from pyspark.sql import types as T
 from shelfwise.functions.numbers import is_unrepairable
 from shelfwise.functions.text import title_case
 from shelfwise.functions.timestamps import with_sale_time_validity
+from shelfwise.operators.prefilter import probably_in
 from shelfwise.operators.staging import RAW_COLUMNS, require_raw_columns
 
+LINE_BITS = 1 << 26  # of the bitmap of repeated lines, broadcast as at most a million rows
+
 
 def _unusable_flags(raw: DataFrame) -> DataFrame:
     """Add one 0/1 column per raw column: 1 when a present value cannot be
@@ -79,10 +82,18 @@ def repeated_raw_lines(raw: DataFrame) -> DataFrame:
     """Distinct raw lines that occur more than once (all ten columns equal,
     NULLs equal) with their number of copies."""
     require_raw_columns(raw)
-    counted = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    counted = lines_that_may_repeat(raw).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 
+def lines_that_may_repeat(raw: DataFrame) -> DataFrame:
+    """Every line that occurs more than once, and few others. Most lines occur
+    once, and so tasks hold their hashes only, and no such line is moved."""
+    hashed = raw.select(*RAW_COLUMNS, F.xxhash64(*RAW_COLUMNS).alias("_line"))
+    repeated = hashed.groupBy("_line").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return probably_in(hashed, repeated, "_line", LINE_BITS).where("likely").select(*RAW_COLUMNS)
+
+
 def text_value_forms(raw: DataFrame) -> DataFrame:
     """Every distinct raw payment-method and category spelling with its
     title-cased and upper-cased forms and line count."""

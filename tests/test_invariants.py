@@ -144,3 +144,14 @@ def test_association_rules_follow_from_sets(fact):
         assert r.support == pytest.approx(sets[whole] / n)
         assert r.confidence == pytest.approx(sets[whole] / sets[tuple(r.antecedent)])
         assert r.lift == pytest.approx(r.confidence / (sets[(r.consequent,)] / n))
+
+
+def test_only_repeated_lines_are_compared_whole(spark):
+    """2,000 made-up lines of which 10 repeat, one with NULLs and one as 0.0 and -0.0."""
+    text = [f"'x' as {c}" for c in staging.RAW_COLUMNS[3:]]
+    lines = spark.range(2000).selectExpr("nullif(id, 0) as customerid", "string(null) as productid", "if(id = 1, 0D, id) as quantity", *text)
+    again = spark.range(10).selectExpr("nullif(id, 0) as customerid", "string(null) as productid", "if(id = 1, -0D, id) as quantity", *text)
+    raw = lines.unionByName(again)
+    assert quality.lines_that_may_repeat(raw).count() < 40
+    found = quality.repeated_raw_lines(raw).select("customerid", "copies").collect()
+    assert {tuple(row) for row in found} == {(i or None, 2) for i in range(10)} and len(found) == 10
