@@ -57,3 +57,16 @@ def test_warehouse_checks(spark, sf0001):
     assert rows["dim_customers", "customer_sk", "unique"] == (0, True)
     guests = jobs.fact_sales(spark, sf0001).where("customer_sk is null").count()
     assert rows["fact_sales", "customer_sk", "not_null"] == (guests, guests == 0)
+
+
+def test_lines_are_counted_before_they_meet_a_dimension(spark, capsys):
+    # Made-up keys: two lines each of a known and an unknown customer, and one guest.
+    fact = spark.createDataFrame([("a", "p", "s", f"k{i}") for i in range(2)] + [("b", "p", "s", "k2")] * 2 + [(None, "p", "s", "k3")],
+                                 "customer_sk string, product_sk string, store_sk string, sales_sk string")
+    found = advice.warehouse_checks(*(spark.createDataFrame([(key,)], f"{name} string") for key, name in
+                                      [("a", "customer_sk"), ("p", "product_sk"), ("s", "store_id")]), fact)
+    failing = {(r["dataset"], r["column_name"], r["test"]): r["failures"] for r in found.where("not passed").collect()}
+    assert failing == {("fact_sales", "customer_sk", "relationships"): 2, ("fact_sales", "customer_sk", "not_null"): 1,
+                       ("fact_sales", "sales_sk", "unique"): 1}
+    found.explain()
+    assert "LeftAnti" not in capsys.readouterr().out
