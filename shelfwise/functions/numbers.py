@@ -7,6 +7,8 @@ expressions, so the work runs JVM-side inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,21 +32,25 @@ def _as_text(col: Column) -> Column:
     return col.cast("string")
 
 
-def _finite(value: Column) -> Column:
-    """NULL for infinities, which the pattern admits through huge exponents."""
-    return F.when(F.abs(value) < F.lit(_INF), value)
+def _first(candidates: list[Column], condition: Callable[[Column], Column]) -> Column:
+    """The first of the values that meets the condition, or NULL.
+
+    Spark keeps this higher-order function, and the projection it stands in,
+    out of whole-stage code generation. Several repairs of numbers would make
+    the generated method longer than the 8,000 bytes up to which the JVM
+    compiles one, and interpreted code would read every line."""
+    return F.get(F.filter(F.array(*candidates), condition), F.lit(0))
 
 
 def _repair(col: Column, exponent_pattern: str) -> Column:
     text = _as_text(col)
     exponent_fixed = F.regexp_replace(text, exponent_pattern, "$1e-$2")
     stripped = F.regexp_replace(text, NON_NUMBER_CHARS, "")
-    candidate = F.coalesce(
-        F.when(text.rlike(NUMBER_PATTERN), text),
-        F.when(exponent_fixed.rlike(NUMBER_PATTERN), exponent_fixed),
-        F.when(stripped.rlike(NUMBER_PATTERN), stripped),
-    )
-    return _finite(candidate.cast("double"))
+    # Most texts are numbers as they are, and need no repair.
+    number = F.when(text.rlike(NUMBER_PATTERN), text).otherwise(
+        _first([exponent_fixed, stripped], lambda candidate: candidate.rlike(NUMBER_PATTERN)))
+    # The pattern admits infinities through huge exponents.
+    return _first([number.cast("double")], lambda value: F.abs(value) < F.lit(_INF))
 
 
 def repair_number(col: Column) -> Column:
