@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shelfwise import jobs
 from shelfwise.functions.keys import shortened, spelled_out
 from shelfwise.plans import months
 from shelfwise.operators.staging import RAW_COLUMNS
@@ -21,3 +22,9 @@ def test_lines_get_their_keys_after_the_move(spark, capsys):
     months._sale_lines(spark.createDataFrame([], schema).repartition(2)).explain()
     after, before = capsys.readouterr().out.split("REBALANCE_PARTITIONS_BY_COL")
     assert "md5(" in after and "md5(" not in before
+
+
+def test_copies_of_a_line_share_its_keys(spark, sf0001, capsys):
+    jobs.fact_sales_fanout(spark, sf0001).explain()
+    copying = capsys.readouterr().out.split("Generate explode(array_repeat")
+    assert "md5(" in copying[1] and "md5(" not in copying[0]
