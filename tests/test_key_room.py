@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from shelfwise import jobs
 from shelfwise.functions.keys import shortened, spelled_out
+from shelfwise.operators import batches
 from shelfwise.plans import months
 from shelfwise.operators.staging import RAW_COLUMNS
 
@@ -28,3 +31,16 @@ def test_copies_of_a_line_share_its_keys(spark, sf0001, capsys):
     jobs.fact_sales_fanout(spark, sf0001).explain()
     copying = capsys.readouterr().out.split("Generate explode(array_repeat")
     assert "md5(" in copying[1] and "md5(" not in copying[0]
+
+
+def test_stored_rows_are_not_moved_to_find_new_ones(spark, tmp_path, capsys):
+    schema = ", ".join(f"{c} {'double' if c == 'quantity' else 'bigint' if c == 'customerid' else 'string'}" for c in RAW_COLUMNS)
+    # Made-up sale lines: one stored already, one with another time and one without.
+    row = (1, "P1", 1.0, "2.50", "1/5/2024 3:07", "Cash", "1 Oak St", "Books", "0", "2.50")
+    late, untimed = (*row[:4], "1/6/2024 3:07", *row[5:]), (*row[:4], None, *row[5:])
+    spark.createDataFrame([row, untimed], schema).write.parquet(f"{tmp_path}/stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    new = batches.new_rows(spark.createDataFrame([row, late, late, untimed], schema), stored)
+    assert [tuple(r) for r in new.collect()] == [late, late]
+    new.explain()
+    assert not re.search("LeftSemi", capsys.readouterr().out)
