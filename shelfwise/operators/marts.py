@@ -29,6 +29,14 @@ def _sum_money(col: str | Column) -> Column:
     return F.sum(col).cast(MONEY_TOTAL)
 
 
+def _moved_by(lines: DataFrame, *keys: str) -> DataFrame:
+    """Lines with equal keys in one task, for sums over keys that few lines
+    share. Summing such lines where they are read first would fill a task's
+    memory with nearly all of them. The number of tasks is given, as Spark
+    would otherwise merge them into fewer that hold more."""
+    return lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def kpi_category(fact: DataFrame) -> Column:
     """The product dimension's category of a line: its upper-cased category
     when it has a product key, else NULL (no product means no category)."""
@@ -48,14 +56,14 @@ def daily_category_sales(fact: DataFrame, weight: str | None = None) -> DataFram
     """
     w = F.col(weight) if weight else F.lit(1)
     keys = ["sale_date", "sale_year", "sale_month", "sale_week", "category"]
-    lines = fact.select(
+    lines = _moved_by(fact.select(
         "sale_date", "sale_year", "sale_month", "sale_week",
         kpi_category(fact).alias("category"), "sales_sk",
         (F.col("total_amount") * w).alias("_rev"),
         (F.col("discount_percent") * w).alias("_disc"),
         (F.col("quantity").cast("long") * w).alias("_units"),
         "unit_price",
-    )
+    ), "sales_sk")
     per_key = lines.groupBy(*keys, "sales_sk").agg(
         F.sum("_rev").alias("_rev"), F.sum("_disc").alias("_disc"),
         F.sum("_units").alias("_units"),

@@ -1,4 +1,5 @@
-"""Keys are moved between tasks in a short form, or made after the move."""
+"""Keys are moved between tasks in a short form, or made after the move. Lines
+that seldom share a key are moved before they are summed."""
 
 from __future__ import annotations
 
@@ -6,7 +7,7 @@ import re
 
 from shelfwise import jobs
 from shelfwise.functions.keys import shortened, spelled_out
-from shelfwise.operators import batches
+from shelfwise.operators import batches, marts
 from shelfwise.plans import months
 from shelfwise.operators.staging import RAW_COLUMNS
 
@@ -27,6 +28,21 @@ def test_lines_get_their_keys_after_the_move(spark, capsys):
     assert "md5(" in after and "md5(" not in before
 
 
+def _before_first_move(df, capsys):
+    """The plan's steps below the exchange that is nearest to the input."""
+    df.explain()
+    return capsys.readouterr().out.split("== Physical Plan ==")[1].rsplit("Exchange hashpartitioning", 1)[1]
+
+
+_FACT = ("sale_date date, sale_year int, sale_month int, sale_week int, sales_sk string, customer_sk string, product_sk string, "
+         "product_category string, unit_price decimal(18,2), total_amount decimal(18,2), discount_percent decimal(18,2), quantity int")
+
+
+def test_daily_sales_move_lines_before_summing(spark, capsys):
+    daily = marts.daily_category_sales(spark.createDataFrame([], _FACT))
+    assert "Aggregate" not in _before_first_move(daily, capsys)
+
+
 def test_copies_of_a_line_share_its_keys(spark, sf0001, capsys):
     jobs.fact_sales_fanout(spark, sf0001).explain()
     copying = capsys.readouterr().out.split("Generate explode(array_repeat")
