@@ -244,7 +244,9 @@ def product_attributes(category: str = "_cat", price: str = "_price") -> tuple[C
 
 def product_customers(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sums per product and customer, and per further columns."""
-    return fact.groupBy(*by, "product_sk", "customer_sk", *product_attributes("product_category", "unit_price")).agg(
+    lines = fact.select(*by, "product_sk", "customer_sk", *product_attributes("product_category", "unit_price"),
+                        "quantity", "total_amount", "sale_date", "discount_percent")
+    return _moved_by(lines, "product_sk", "customer_sk").groupBy(*by, "product_sk", "customer_sk", "_cat", "_price").agg(
         F.sum("quantity").alias("_units"),
         F.sum("total_amount").alias("_rev"),
         F.max("sale_date").alias("_last"),

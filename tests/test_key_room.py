@@ -43,6 +43,11 @@ def test_daily_sales_move_lines_before_summing(spark, capsys):
     assert "Aggregate" not in _before_first_move(daily, capsys)
 
 
+def test_product_customers_move_lines_before_summing(spark, capsys):
+    per_customer = marts.product_customers(spark.createDataFrame([], _FACT))
+    assert "Aggregate" not in _before_first_move(per_customer, capsys)
+
+
 def test_copies_of_a_line_share_its_keys(spark, sf0001, capsys):
     jobs.fact_sales_fanout(spark, sf0001).explain()
     copying = capsys.readouterr().out.split("Generate explode(array_repeat")
